@@ -41,7 +41,7 @@ def written_date(c: Column | str) -> Column:
     c = _col(c)
     return F.when(
         c.rlike(_DATE_PREFIX),
-        F.try_to_date(F.substring(c, 1, 10), F.lit("yyyy-MM-dd")),
+        F.try_to_date(F.substring(c, 1, 10), "yyyy-MM-dd"),
     )
 
 
