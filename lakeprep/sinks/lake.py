@@ -91,6 +91,12 @@ def catalog_register(
         for f in schema.fields
         if f.name not in part_set
     ) + ", " + ", ".join(f"`{p}` {schema[p].dataType.simpleString()}" for p in parts)
+    if spark.catalog.tableExists(table) and not _same_place(_location(spark, table), path):
+        # The name is moved to the new folder; the old folder's files stay.
+        if _is_external(spark, table):
+            spark.sql(f"DROP TABLE {table}")
+        else:
+            raise ValueError(f"{table} is a managed table at another location")
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {table} ({cols}) USING parquet "
         f"PARTITIONED BY ({', '.join(parts)}) LOCATION '{path}'"
@@ -100,6 +106,27 @@ def catalog_register(
     return spark.table(table)
 
 
+def _describe(spark: SparkSession, table: str) -> dict:
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()
+    return {r["col_name"]: r["data_type"] for r in rows}
+
+
+def _location(spark: SparkSession, table: str) -> str:
+    return _describe(spark, table).get("Location", "")
+
+
+def _is_external(spark: SparkSession, table: str) -> bool:
+    return _describe(spark, table).get("Type", "").upper() == "EXTERNAL"
+
+
+def _same_place(a: str, b: str) -> bool:
+    def norm(p: str) -> str:
+        p = p.rstrip("/")
+        return p[len("file:"):] if p.startswith("file:") else p
+
+    return norm(a) == norm(b)
+
+
 def compact(
     spark: SparkSession,
     source: str,
