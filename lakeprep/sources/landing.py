@@ -12,9 +12,11 @@ from __future__ import annotations
 import csv
 import io
 import re
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -157,3 +159,8 @@ def parse_csv(landed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     files = csv_files(landed).select("file_path", "content", *keep)
     schema = T.StructType(PARSED_CSV_SCHEMA.fields + [files.schema[k] for k in keep])
     return files.mapInPandas(_parser(schema, tuple(keep)), schema)
+
+
+# The parser runs inside tasks; ship this module's helpers with the task by value
+# so executors can run it without the package installed on them.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
