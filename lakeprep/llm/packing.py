@@ -173,7 +173,7 @@ def encoded_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, wi
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for doc_id, ids in zip(batch["doc_id"], encoder(tokenizer).encode(list(batch["text"])), strict=True):
+            for doc_id, ids in zip(batch["doc_id"], encoder(tokenizer).encode(batch["text"]), strict=True):
                 ids = np.append(ids, END_ID).astype("<u4")
                 for piece, (start, length) in enumerate(cut(len(ids), capacity)):
                     own = ids[start : start + length].tobytes()

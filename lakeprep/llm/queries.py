@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeprep.llm import mixing, packing, token_files
+from lakeprep.llm import fingerprints, language, lines, mixing, packing, token_files
 from lakeprep.llm.tokens import default_tokenizer
 from lakeprep.session import table_path, work_path
 
@@ -31,3 +31,22 @@ def token_file_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pack all documents into sequences of 2048 tokens."""
     return packing.pack_documents(_table(spark, tables_dir, "documents"), default_tokenizer(), capacity=2048)
+
+
+def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predict the language of every document with a model learnt from three quarters of them."""
+    return language.identify_languages(_table(spark, tables_dir, "documents")).select(
+        "doc.doc_id", "held_out", "language.lang_pred", "language.score", "language.ambiguous"
+    )
+
+
+def drop_common_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drop the lines that ten or more documents share and describe what is left."""
+    return lines.drop_common_lines(_table(spark, tables_dir, "documents"), threshold=10).select(
+        "doc.doc_id", "cleaned.n_lines", "cleaned.n_dropped", F.sha2("cleaned.text", 256).alias("kept_sha256")
+    )
+
+
+def fingerprint_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprint every document and show how an edit of its second half changes the fingerprint."""
+    return fingerprints.fingerprint_documents(_table(spark, tables_dir, "documents"))

@@ -15,10 +15,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeprep.llm.order import in_ranges
 from lakeprep.llm.tasks import ship_code
 from lakeprep.llm.tokens import END_ID, encoder
 
@@ -65,8 +65,10 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str) -> None:
     gives files without blocks. Other columns are ignored.
     """
 
+    names = [column.split()[0] for column in BLOCKS.split(", ")]
+
     def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        part, start = TaskContext.get().partitionId(), 0
+        part, start, size = None, 0, 0
         doc_ids: list = []
         ids: list[np.ndarray] = []
 
@@ -74,28 +76,24 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str) -> None:
             sizes = [len(x) for x in ids]
             return pd.DataFrame([(part, start, list(doc_ids), sizes, *encode_ids(np.concatenate(ids)))], columns=names)
 
-        names = [column.split()[0] for column in BLOCKS.split(", ")]
-        size = 0
         for batch in batches:
-            missing = batch["doc_id"].isna()
-            known = batch["doc_id"].fillna(0).astype("int64")
-            for at in range(0, len(batch), 500):
-                texts = list(batch["text"].iloc[at : at + 500])
-                for i, own in enumerate(encoder(tokenizer).encode(texts), at):
-                    doc_ids.append(None if missing.iat[i] else int(known.iat[i]))
-                    ids.append(np.append(own, own.dtype.type(END_ID)))
-                    size += len(ids[-1])
-                    if size >= BLOCK_TOKENS:
-                        yield block()
-                        start, size = start + size, 0
-                        doc_ids.clear()
-                        ids.clear()
+            found = encoder(tokenizer).encode(batch["text"])
+            for own_part, doc_id, own in zip(batch["range"], batch["doc_id"].astype(object), found, strict=True):
+                if ids and (own_part != part or size >= BLOCK_TOKENS):
+                    yield block()
+                    start, size = start + size, 0
+                    doc_ids.clear()
+                    ids.clear()
+                if own_part != part:
+                    part, start = own_part, 0
+                doc_ids.append(None if pd.isna(doc_id) else int(doc_id))
+                ids.append(np.append(own, own.dtype.type(END_ID)))
+                size += len(ids[-1])
         if ids:
             yield block()
 
     ship_code(docs.sparkSession)
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id").mapInPandas(blocks, BLOCKS).write.parquet(path)
+    in_ranges(docs).mapInPandas(blocks, BLOCKS).write.parquet(path)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:

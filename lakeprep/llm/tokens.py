@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import batched
 
 import numpy as np
 
@@ -14,6 +16,9 @@ END_ID = 0
 #: Pieces of text that a worker process remembers, about 200 bytes each.
 REMEMBERED = 500_000
 
+#: Texts encoded together.
+TOGETHER = 200
+
 _MARK = "<|endoftext|>"
 
 
@@ -68,8 +73,12 @@ class Encoder:
             return None
         return text.replace("\n", " \n").split(" ")
 
-    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
+    def encode(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
         """Ids of each text, without an end id; null is an empty text."""
+        for some in batched(texts, TOGETHER):
+            yield from self._encode(some)
+
+    def _encode(self, texts: tuple[str | None, ...]) -> list[np.ndarray]:
         found: list = []
         new: set[str] = set()
         for text in texts:
