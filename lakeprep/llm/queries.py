@@ -5,11 +5,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeprep.llm import fingerprints, language, lines, mixing, packing, token_files
+from lakeprep.llm import (
+    fingerprints,
+    language,
+    lines,
+    main_text,
+    mixing,
+    near_copies,
+    packing,
+    token_files,
+    url_filter,
+    vectors,
+)
 from lakeprep.llm.tokens import default_tokenizer
 from lakeprep.session import table_path, work_path
 
 
+#: Fixed verdicts on hosts and paths.
+URL_RULES = {
+    "com/": "allow",
+    "example.com/en/": "block",
+    "www.example.com/en/": "allow",
+    "net/es/": "block",
+    "net/fr/": "block",
+}
+
+
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
@@ -50,3 +71,27 @@ def drop_common_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fingerprint_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint every document and show how an edit of its second half changes the fingerprint."""
     return fingerprints.fingerprint_documents(_table(spark, tables_dir, "documents"))
+
+
+def near_copies_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Class of near copies of every document, by five-word shingles and a similarity of 0.8."""
+    return near_copies.near_copies(_table(spark, tables_dir, "documents"))
+
+
+def main_text_of_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Extract the article of every page."""
+    return main_text.extract_main_text(_table(spark, tables_dir, "pages")).select(
+        "page.page_id", "page.url", "text", F.length("text").cast("long").alias("n_chars")
+    )
+
+
+def judge_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Allow or block every page by its url."""
+    return url_filter.judge_urls(_table(spark, tables_dir, "pages"), URL_RULES).select(
+        "page.page_id", "host", "path", "rule", "mined", "verdict"
+    )
+
+
+def near_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Link all embeddings of a label with a cosine of 0.93 or more and keep one of each component."""
+    return vectors.near_vectors(_table(spark, tables_dir, "embeddings"))
