@@ -9,17 +9,25 @@ from pyspark.sql import functions as F
 def components(links: DataFrame) -> DataFrame:
     """``node, component`` for every node of the links ``a, b``; a component is named by its smallest node.
 
-    In each round every node points to its smallest neighbour, and the links are
-    carried over to what their ends point to. A star shrinks to a point in one
-    round and a path to half its length or less, so few rounds are needed.
-    Only counts reach the driver. Links of a node with itself are ignored.
+    In each round every node points to its smallest neighbour, chains of pointers are
+    followed to their end in steps that double, and the links are carried over to what
+    their ends point to. Every tree of pointers so becomes one node, which leaves half
+    of the nodes at most.
+    No rows reach the driver. Links of a node with itself are ignored.
     """
     links = links.select("a", "b").where("a <> b").checkpoint()
     found: DataFrame | None = None
     while found is None or not links.isEmpty():
         ends = links.union(links.select("b", "a"))
         points = ends.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("to"))
-        points = points.select("node", F.least("node", "to").alias("to")).checkpoint()
+        points = points.select("node", F.least("node", "to").alias("to"), F.lit(True).alias("moved")).checkpoint()
+        while not points.where("moved").isEmpty():
+            further = points.select(F.col("node").alias("to"), F.col("to").alias("next"))
+            points = (
+                points.join(further, "to")
+                .select("node", F.col("next").alias("to"), (F.col("next") < F.col("to")).alias("moved"))
+                .checkpoint()
+            )
         if found is None:
             found = points.withColumnRenamed("to", "component")
         else:

@@ -64,6 +64,8 @@ def in_chunks(texts: list[str]) -> Iterator[slice]:
 
 def codewords(n: int) -> np.ndarray:
     """A row of -1 and 1 for each of ``n`` languages; no bit is the same for all."""
+    if n < 2:
+        return np.zeros((n, 0), np.int8)
     if n <= EXHAUSTIVE:
         bits = [(1, *rest) for rest in product((1, -1), repeat=n - 1) if -1 in rest]
         return np.array(bits, np.int8).reshape(-1, n).T
@@ -93,7 +95,8 @@ class LanguageModel:
         languages = sorted(counts)
         codes = codewords(len(languages))
         # Languages count alike, however many texts they have.
-        share = np.array([(counts[x] + 0.5) / (counts[x] + 0.5).sum() for x in languages]).reshape(len(languages), -1)
+        share = np.array([(counts[x] + 0.5) / (counts[x] + 0.5).sum() for x in languages])
+        share = share.reshape(len(languages), 1 << FEATURE_BITS)
         ones = np.array([share[codes[:, b] > 0].mean(0) for b in range(codes.shape[1])])
         zeros = np.array([share[codes[:, b] < 0].mean(0) for b in range(codes.shape[1])])
         weights = np.log(ones / zeros) if len(ones) else np.zeros((0, 1 << FEATURE_BITS))
