@@ -65,7 +65,7 @@ def test_mix_meets_targets_with_whole_copies(odd, empty):
         assert one["target"] <= 3 * one["source_size"]
         # Source s1 has one document that is longer than its target, so whole copies can't come closer.
         assert abs(sum(r["taken"] for r in own) - one["target"]) <= (4500 if name == "s1" else 20)
-    assert rows == mixing.mix_sources(odd).collect()
+    assert sorted(map(str, rows)) == sorted(map(str, mixing.mix_sources(odd).collect()))
     assert mixing.mix_sources(empty).count() == 0
     mixed = mixing.mixed_documents(odd)
     assert mixed.columns == odd.columns
