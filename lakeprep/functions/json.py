@@ -19,13 +19,15 @@ def is_json(text: Column | str) -> Column:
 
     ``try_parse_json`` stops after the first value and ignores what follows, so
     the text is also parsed inside brackets, where trailing content turns into
-    a second element or a syntax error. Null text gives null.
+    a second element or a syntax error, and inside braces, where a bracket in it
+    can't close the value early. Null text gives null.
     """
     text = _col(text)
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
     n = F.array_size(F.try_variant_get(wrapped, "$", "array<variant>"))
+    member = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit("}")))
     return F.when(text.isNull(), F.lit(None)).otherwise(
-        F.coalesce(n == 1, F.lit(False)) & F.try_parse_json(text).isNotNull()
+        F.coalesce(n == 1, F.lit(False)) & member.isNotNull() & F.try_parse_json(text).isNotNull()
     )
 
 
