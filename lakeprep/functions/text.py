@@ -15,6 +15,11 @@ def cents(amount: Column | str) -> Column:
     return _col(amount).try_cast("decimal(18,2)")
 
 
+def total_cents(amount: Column | str) -> Column:
+    """Sum of amounts, each rounded half-up to cents, as ``decimal(18,2)``; a sum too large for it is an error."""
+    return F.sum(_col(amount).try_cast("decimal(28,2)")).cast("decimal(18,2)")
+
+
 def raw_object_key(source: Column | str, ts: Column | str) -> Column:
     """``<src>/year=YYYY/month=MM/day=DD/hour=HH/<src>_YYYYMMDD_HHMMSS.json``.
 

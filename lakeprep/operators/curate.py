@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeprep.functions.text import cents
+from lakeprep.functions.text import total_cents
 
 DATE_KEYS = ("year", "month", "day")
 MONTH_KEYS = ("year", "month")
@@ -25,7 +25,7 @@ def is_refund() -> Column:
 
 def net_amount(amount: str = "amount") -> Column:
     """Sum of amounts rounded half-up to cents, as ``decimal(18,2)``; nulls skipped."""
-    return F.sum(cents(F.col(amount))).cast("decimal(18,2)")
+    return total_cents(amount)
 
 
 def dated(df: DataFrame) -> DataFrame:
@@ -64,14 +64,13 @@ def monthly_region_sales(df: DataFrame) -> DataFrame:
 
 def refund_rate_by_region(df: DataFrame) -> DataFrame:
     """Per month and region: refund share of transactions and refunded value."""
-    refund_cents = F.when(is_refund(), cents(F.col("amount")))
     return (
         dated(df)
         .groupBy(*MONTH_KEYS, "region")
         .agg(
             F.count(F.lit(1)).alias("txn_count"),
             F.count_if(is_refund()).alias("refund_count"),
-            F.sum(refund_cents).cast("decimal(18,2)").alias("refund_amount"),
+            total_cents(F.when(is_refund(), F.col("amount"))).alias("refund_amount"),
         )
         .select(
             *MONTH_KEYS,

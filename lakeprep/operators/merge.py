@@ -2,10 +2,7 @@
 
 Plain Parquet has no row-level update, so both operations rewrite whole date
 partitions, and only the partitions they must: the ones a batch lands in or
-vacates (upsert), or the ones inside a date range (backfill). The new content
-of those partitions is staged in the shared work folder first, because Spark
-cannot overwrite a folder it is reading from, and is then swapped in with a
-dynamic partition overwrite, which leaves every other partition's files alone.
+vacates (upsert), or the ones inside a date range (backfill).
 """
 
 from __future__ import annotations
@@ -13,40 +10,12 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeprep.operators.clean import RAW_ID, latest_raw_version
-from lakeprep.session import work_path
-from lakeprep.sinks.lake import DATE_PARTS, write_partitioned
-
-
-def _date_key(prefix: str = "") -> Column:
-    return F.struct(*[F.col(f"{prefix}{p}").alias(p) for p in DATE_PARTS])
-
-
-def _in_dates(dates: Sequence[tuple]) -> Column:
-    """Predicate on the partition columns for an explicit list of dates.
-
-    Written as plain comparisons on ``year, month, day`` so the scan prunes
-    partitions; ``None`` parts (the default partition) compare null-safely.
-    """
-    cond = F.lit(False)
-    for y, m, d in dates:
-        cond = cond | (
-            F.col("year").eqNullSafe(F.lit(y))
-            & F.col("month").eqNullSafe(F.lit(m))
-            & F.col("day").eqNullSafe(F.lit(d))
-        )
-    return cond
-
-
-def _swap_in(spark: SparkSession, new_rows: DataFrame, table_path: str) -> None:
-    """Stage ``new_rows`` and dynamically overwrite their partitions in ``table_path``."""
-    staging = work_path(spark, "merge_staging")
-    write_partitioned(new_rows, staging, mode="overwrite")
-    staged = spark.read.parquet(staging).select(*new_rows.columns)
-    write_partitioned(staged, table_path, mode="overwrite", dynamic=True)
+from lakeprep.session import scratch_folder
+from lakeprep.sinks.lake import day_number, replace_days
 
 
 def upsert_latest(
@@ -64,24 +33,21 @@ def upsert_latest(
     """
     existing = spark.read.parquet(table_path)
     cols = existing.columns
-    batch = batch.select(*cols)
-    touched = batch.select(RAW_ID).distinct()
-    old_versions = existing.join(touched, RAW_ID, "left_semi").select(*cols)
-    winners = latest_raw_version(old_versions.unionByName(batch), tiebreak)
-    # Dates are few (one per calendar day), so the list fits on the driver.
-    dates = [
-        tuple(r)
-        for r in old_versions.select(*DATE_PARTS)
-        .unionByName(winners.select(*DATE_PARTS))
-        .distinct()
-        .collect()
-    ]
-    if not dates:
-        return 0
-    in_scope = existing.where(_in_dates(dates))
-    kept = in_scope.join(touched, RAW_ID, "left_anti").select(*cols)
-    _swap_in(spark, kept.unionByName(winners.select(*cols)), table_path)
-    return len(dates)
+    with scratch_folder(spark, "upsert_batch") as saved:
+        batch = batch.select(*cols)
+        batch.write.parquet(saved)
+        batch = spark.read.schema(batch.schema).parquet(saved)
+        touched = batch.select(RAW_ID).distinct()
+        old_versions = existing.join(touched, RAW_ID, "left_semi").select(*cols)
+        winners = latest_raw_version(old_versions.unionByName(batch), tiebreak).select(*cols)
+        # Dates are few (one per calendar day), so the list fits on the driver.
+        day = day_number().alias("day")
+        days = [row["day"] for row in old_versions.select(day).union(winners.select(day)).distinct().collect()]
+        if days:
+            in_scope = day_number().isin(days)
+            kept = existing.where(in_scope).join(touched, RAW_ID, "left_anti").select(*cols)
+            replace_days(kept.unionByName(winners), table_path, in_scope)
+    return len(days)
 
 
 def backfill_days(
@@ -93,7 +59,6 @@ def backfill_days(
 ) -> None:
     """Replace the table's partitions dated ``start..end`` (inclusive) with
     the recomputed rows of those dates; every other partition is untouched."""
-    d = F.make_date("year", "month", "day")
-    rows = recomputed.where(d.between(F.lit(start), F.lit(end)))
-    existing_cols = spark.read.parquet(table_path).columns
-    _swap_in(spark, rows.select(*existing_cols), table_path)
+    in_range = day_number().between(int(f"{start:%Y%m%d}"), int(f"{end:%Y%m%d}"))
+    columns = spark.read.parquet(table_path).columns
+    replace_days(recomputed.where(in_range).select(*columns), table_path, in_range)

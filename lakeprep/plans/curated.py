@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lakeprep.operators import curate
 from lakeprep.operators.clean import clean_records
 from lakeprep.operators.columns import event_date_partitions
-from lakeprep.sinks.lake import write_partitioned
+from lakeprep.sinks.lake import replace_days
 from lakeprep.session import work_path
 from lakeprep.sources.tables import read_table
 
@@ -103,9 +103,9 @@ def processed_to_curated(
 ) -> DataFrame:
     """The daily curated job: enrich, aggregate per day, segment and category, write.
 
-    The curated table is partitioned by day and written with dynamic partition
-    overwrite, so recomputed days replace their earlier rows and other days
-    stay. Returns the written table read back.
+    The curated table is partitioned by day. All its days are recomputed: each
+    replaces its earlier rows, and a day that lost its last transaction is emptied.
+    Returns the written table read back.
     """
     target = target or work_path(spark, "curated_daily_segment")
     facts = cleaned_transactions(spark, tables_dir)
@@ -115,7 +115,7 @@ def processed_to_curated(
         read_table(spark, tables_dir, "product_catalog"),
     )
     daily = curate.segment_category_daily(enriched)
-    write_partitioned(daily, target, mode="overwrite", dynamic=True)
+    replace_days(daily, target)
     return spark.read.parquet(target).select(
         F.col("year").cast("int"), F.col("month").cast("int"), F.col("day").cast("int"),
         "segment", "category", "txn_count", "refund_count", "net_amount", "customers",

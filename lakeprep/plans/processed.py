@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,8 +22,8 @@ from lakeprep.operators.columns import (
     date_partitions,
     event_date_partitions as _event_dates,
 )
-from lakeprep.session import ensure_utc, run_clock, work_path
-from lakeprep.sinks.lake import catalog_register, write_partitioned
+from lakeprep.session import ensure_utc, run_clock, scratch_folder, work_path
+from lakeprep.sinks.lake import catalog_register, day_number, write_partitioned
 from lakeprep.sources.tables import read_table
 
 RAW = "raw_transactions"
@@ -88,21 +89,11 @@ def event_time_typing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows read, rows the cleaning keeps, and rows dropped.
-
-    The cleaning keeps one row per distinct stored non-null id, so one
-    aggregation per id (partial before the shuffle) gives both counts in a
-    single pass without sorting anything.
-    """
-    per_id = raw_transactions(spark, tables_dir).groupBy("id").agg(F.count(F.lit(1)).alias("n"))
-    return per_id.agg(
-        F.sum("n").cast("bigint").alias("rows_read"),
-        F.count("id").cast("bigint").alias("rows_processed"),
-    ).select(
-        F.coalesce("rows_read", F.lit(0)).cast("bigint").alias("rows_read"),
-        "rows_processed",
-        (F.coalesce("rows_read", F.lit(0)) - F.col("rows_processed")).cast("bigint").alias("rows_dropped"),
-    )
+    """Rows that one run of the batch job read, wrote and dropped, as counted during its write."""
+    with scratch_folder(spark, "counted") as target:
+        run = run_batch(spark, tables_dir, target)
+    counts = (run.rows_read, run.rows_written, run.rows_read - run.rows_written)
+    return spark.createDataFrame([counts], "rows_read bigint, rows_processed bigint, rows_dropped bigint")
 
 
 @dataclass
@@ -115,6 +106,8 @@ class BatchRun:
     rows_read: int
     rows_written: int
     table: str | None
+    #: First and last event day written, as YYYYMMDD; None if all rows are undated.
+    days: tuple[int | None, int | None]
 
 
 def process(
@@ -140,11 +133,12 @@ def process(
         read_obs = Observation("rows_read")
         raw = raw.observe(read_obs, F.count(F.lit(1)).alias("n"))
     written_obs = Observation("rows_written")
+    day = F.nullif(day_number(), F.lit(0))
     out = (
         raw.transform(cleaner)
         .transform(lambda d: _audit(d, run_time, run_id))
         .transform(lambda d: date_partitions(d, run_time))
-        .observe(written_obs, F.count(F.lit(1)).alias("n"))
+        .observe(written_obs, F.count(F.lit(1)).alias("n"), F.min(day).alias("first"), F.max(day).alias("last"))
     )
     write_partitioned(out, target, mode=mode)
     if table:
@@ -156,12 +150,15 @@ def process(
         rows_read=int(read_obs.get.get("n", 0)),
         rows_written=int(written_obs.get.get("n", 0)),
         table=table,
+        days=(written_obs.get.get("first"), written_obs.get.get("last")),
     )
 
 
 def this_run(spark: SparkSession, run: BatchRun) -> DataFrame:
-    """The rows a run wrote, read back from its target."""
-    df = spark.read.parquet(run.target)
+    """The rows a run wrote, read back from the days it wrote to, without the internal key columns."""
+    df = spark.read.parquet(run.target).drop(clean.RAW_ID, clean.RAW_TIMESTAMP)
+    first, last = run.days
+    df = df.where((day_number() == 0) | day_number().between(first or 0, last or 0))
     return df.where(
         (F.col("_job_run_id") == F.lit(run.run_id))
         & (F.col("_processed_at") == F.lit(run.run_time).cast("timestamp"))
@@ -173,27 +170,43 @@ def this_run(spark: SparkSession, run: BatchRun) -> DataFrame:
     )
 
 
-def raw_to_processed(
+def run_batch(
     spark: SparkSession,
     tables_dir: str,
-    target: str | None = None,
+    target: str,
     run_time: _dt.datetime | None = None,
     run_id: str = "local",
     mode: str = "append",
-    table: str | None = "processed_transactions",
-) -> DataFrame:
+    table: str | None = None,
+) -> BatchRun:
     """The batch job: read the whole raw table, clean, audit, date, write, count.
 
     One action writes Snappy Parquet partitioned by year/month/day (null dates
-    in the default partition) and observes rows read and written. When
-    ``table`` is set the folder is registered under that name, new partitions
-    included. Returns the rows this run wrote, read back.
+    in the default partition) and observes rows read and written. The key and time
+    as delivered are stored too, so that later upserts can tell versions apart. When
+    ``table`` is set the folder is registered under that name, new partitions included.
     """
     ensure_utc(spark)
-    target = target or work_path(spark, "processed")
     raw = raw_transactions(spark, tables_dir, with_file=True)
-    run = process(spark, raw, target, run_time or run_clock(), run_id, mode, table)
-    return this_run(spark, run)
+    keep_keys = partial(clean.clean_records, keep_raw_keys=True)
+    return process(spark, raw, target, run_time or run_clock(), run_id, mode, table, cleaner=keep_keys)
+
+
+def raw_to_processed(
+    spark: SparkSession,
+    tables_dir: str,
+    target: str | None = None,
+    run_time: _dt.datetime | None = None,
+    run_id: str = "local",
+    mode: str = "append",
+    table: str | None = None,
+) -> DataFrame:
+    """Do ``run_batch`` and return the rows it wrote, read back.
+
+    Without a ``target`` the rows go to a new work folder.
+    """
+    target = target or work_path(spark, "processed")
+    return this_run(spark, run_batch(spark, tables_dir, target, run_time, run_id, mode, table))
 
 
 def profiles_to_processed(
@@ -249,16 +262,7 @@ def transaction_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     versions = clean.dedup_composite_key(raw_transactions(spark, tables_dir)).where(
         F.col("id").isNotNull()
     )
-    ordered = F.array_sort(
-        F.collect_list(F.struct("timestamp", "seq", "amount")),
-        lambda a, b: F.when(a["timestamp"].isNull() & b["timestamp"].isNotNull(), -1)
-        .when(a["timestamp"].isNotNull() & b["timestamp"].isNull(), 1)
-        .when(a["timestamp"] < b["timestamp"], -1)
-        .when(a["timestamp"] > b["timestamp"], 1)
-        .when(a["seq"] < b["seq"], -1)
-        .when(a["seq"] > b["seq"], 1)
-        .otherwise(0),
-    )
+    ordered = F.sort_array(F.collect_list(F.struct("timestamp", "seq", "amount")))
     return (
         versions.groupBy("id")
         .agg(
@@ -297,7 +301,9 @@ def replay_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.first("source").alias("source"),
         F.first("ingestion_time").alias("ingestion_time"),
     )
-    pair = Window.partitionBy("id", "timestamp")
+    # Deliveries without an id or time are no re-deliveries; their seq spreads them over all tasks.
+    alone = F.when(F.col("id").isNull() | F.col("timestamp").isNull(), F.col("seq"))
+    pair = Window.partitionBy("id", "timestamp", alone)
     flagged = deliveries.withColumn(
         "redelivered",
         F.col("id").isNotNull()

@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeprep.functions.text import cents
+from lakeprep.functions.text import total_cents
 from lakeprep.operators import clean, merge
-from lakeprep.operators.columns import SOURCE_FILE, event_date_partitions
-from lakeprep.session import ensure_utc, work_path
+from lakeprep.operators.columns import AUDIT_COLUMNS, SOURCE_FILE, audit_columns, event_date_partitions, with_source_file
+from lakeprep.session import ensure_utc, run_clock, work_path
 from lakeprep.sinks.lake import DATE_PARTS, catalog_register as _register, compact, write_partitioned
 from lakeprep.sources.tables import read_table
 
@@ -34,6 +34,12 @@ def cleaned_dated(raw: DataFrame, keep_raw_keys: bool = False) -> DataFrame:
     )
 
 
+def _recleaned(raw: DataFrame, table: DataFrame, run_id: str) -> DataFrame:
+    """``raw`` cleaned and dated, with the internal and audit columns that ``table`` has."""
+    rows = cleaned_dated(with_source_file(raw), keep_raw_keys=clean.RAW_ID in table.columns)
+    return audit_columns(rows, run_clock(), run_id) if AUDIT_COLUMNS[0] in table.columns else rows
+
+
 def _public(df: DataFrame) -> DataFrame:
     """Data columns then integer date parts, without the internal merge columns."""
     data = [c for c in df.columns if c not in INTERNAL and c not in DATE_PARTS]
@@ -95,7 +101,7 @@ def partition_pruned_query(
         .groupBy("year", "month", "day")
         .agg(
             F.count(F.lit(1)).alias("rows"),
-            F.sum(cents("amount")).cast("decimal(18,2)").alias("net_amount"),
+            total_cents("amount").alias("net_amount"),
         )
         .select(
             F.col("year").cast("int"), F.col("month").cast("int"), F.col("day").cast("int"),
@@ -116,16 +122,15 @@ def curated_compact(
     return _public(compact(spark, source, destination, sort_by, rows_per_file))
 
 
-def processed_upsert(spark: SparkSession, table_path: str, batch_raw: DataFrame) -> DataFrame:
+def processed_upsert(spark: SparkSession, table_path: str, batch_raw: DataFrame, run_id: str = "local") -> DataFrame:
     """Merge a batch of raw rows into the processed table at ``table_path``.
 
     The batch is cleaned and dated like the batch job (keeping the delivered
-    key and time), then each id keeps only its latest version across table and
-    batch. Returns the table after the merge.
+    key and time, and audit columns if the table has them), then each id keeps
+    only its latest version across table and batch. Returns the table after the merge.
     """
     ensure_utc(spark)
-    batch = cleaned_dated(batch_raw, keep_raw_keys=True)
-    merge.upsert_latest(spark, table_path, batch)
+    merge.upsert_latest(spark, table_path, _recleaned(batch_raw, spark.read.parquet(table_path), run_id))
     return _public(spark.read.parquet(table_path))
 
 
@@ -135,20 +140,37 @@ def processed_backfill_days(
     table_path: str,
     start: _dt.date,
     end: _dt.date,
+    run_id: str = "local",
 ) -> DataFrame:
     """Recompute cleaned, dated rows from the whole raw table and replace the
     table's partitions dated ``start..end``; other partitions stay as they are.
     Returns the table's rows in the range afterwards."""
     ensure_utc(spark)
-    existing = spark.read.parquet(table_path)
-    keep_raw = clean.RAW_ID in existing.columns
-    recomputed = cleaned_dated(read_table(spark, tables_dir, "raw_transactions"), keep_raw)
+    raw = read_table(spark, tables_dir, "raw_transactions", with_file=True)
+    recomputed = _recleaned(raw, spark.read.parquet(table_path), run_id)
     merge.backfill_days(spark, table_path, recomputed, start, end)
     d = F.make_date("year", "month", "day")
     after = spark.read.parquet(table_path)
     return _public(after.where(d.between(F.lit(start), F.lit(end))))
 
 
+def processed_partition_stats(spark: SparkSession, path: str) -> DataFrame:
+    """Data files, rows and bytes of every day folder of the table at ``path``.
+
+    Many small files in a folder mean that it is time to compact. Undated rows have
+    null ``year``, ``month`` and ``day``. Files are listed without reading their content.
+    """
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(path)
+    days = [F.col(p).cast("int").alias(p) for p in DATE_PARTS]
+    sizes = files.groupBy(*days).agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
+    rows = spark.read.parquet(path).groupBy(*days).agg(F.count("*").alias("rows"))
+    counted = rows.select("rows", *[F.col(p).alias(f"_{p}") for p in DATE_PARTS])
+    same_day = [sizes[p].eqNullSafe(counted[f"_{p}"]) for p in DATE_PARTS]
+    return sizes.join(counted, same_day, "left").select(
+        *DATE_PARTS, "files", F.coalesce("rows", F.lit(0)).cast("long").alias("rows"), "bytes"
+    )
+
+
 def processed_latest_view(spark: SparkSession, path: str) -> DataFrame:
     """Latest version of each stored id in a table built by appended runs:
     greatest timestamp text (null last), then greatest seq."""

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakeprep.session import scratch_folder
+
 DATE_PARTS = ("year", "month", "day")
 RAW_PARTS = ("source", "year", "month", "day", "hour")
 
@@ -42,6 +44,87 @@ def write_partitioned(
     writer.parquet(path)
 
 
+def day_number() -> Column:
+    """The partition date as the number YYYYMMDD, 0 for undated rows; filters on it prune partitions."""
+    year, month, day = (F.col(p).cast("int") for p in DATE_PARTS)
+    return F.coalesce(year * 10000 + month * 100 + day, F.lit(0))
+
+
+def _days(df: DataFrame) -> set[tuple]:
+    # One row for each calendar day, so the set fits on the driver.
+    return {tuple(row) for row in df.select(*DATE_PARTS).distinct().collect()}
+
+
+def replace_days(rows: DataFrame, path: str, in_scope: Column | None = None) -> None:
+    """Make ``rows`` all that the table at ``path`` holds of the days in scope (by default, of all days).
+
+    ``in_scope`` is a predicate on the partition columns that holds for every day
+    of ``rows``. These may be read from the table itself: they are saved in the
+    work folder first, because Spark cannot overwrite a folder it is reading. A
+    dynamic partition overwrite then swaps them in. It leaves days without new rows
+    alone, so those in scope are overwritten with a file that has no rows. All
+    other partitions keep their files.
+    """
+    spark, schema = rows.sparkSession, rows.schema
+    with scratch_folder(spark, "replaced_days") as saved:
+        write_partitioned(rows, saved)
+        rows = spark.read.schema(schema).parquet(saved)
+        write_partitioned(rows, path, mode="overwrite", dynamic=True)
+        held = spark.read.schema(schema).parquet(path)
+        emptied = _days(held if in_scope is None else held.where(in_scope)) - _days(rows)
+    nothing = spark.createDataFrame([], T.StructType([f for f in schema if f.name not in DATE_PARTS]))
+    for day in emptied:
+        names = ["__HIVE_DEFAULT_PARTITION__" if value is None else value for value in day]
+        folder = "/".join(f"{part}={name}" for part, name in zip(DATE_PARTS, names, strict=True))
+        nothing.coalesce(1).write.mode("overwrite").parquet(f"{path}/{folder}")
+
+
+def append_rows(
+    rows: DataFrame, path: str, keys: Sequence[str], parts: Sequence[str] = (), fmt: str = "parquet", replay: bool = True
+) -> int:
+    """Append ``rows`` to ``path`` and return how many were written.
+
+    With ``replay``, rows whose ``keys`` the folder already holds are left out, so
+    a write that was cut short can be done again. Only the days of ``rows`` are
+    searched.
+    """
+    if replay:
+        spark = rows.sparkSession
+        # Makes the folder if it is new.
+        spark.createDataFrame([], rows.schema).write.mode("append").partitionBy(*parts).format(fmt).save(path)
+        schema = T.StructType([rows.schema[c] for c in dict.fromkeys((*keys, *parts))])
+        written = spark.read.schema(schema).format(fmt).load(path)
+        if parts:
+            day = F.concat_ws("-", *DATE_PARTS)
+            written = written.where(day.isin([row[0] for row in rows.select(day).distinct().collect()]))
+        written = written.select(*[F.col(c).alias(f"__{i}") for i, c in enumerate(keys)])
+        same = [rows[c].eqNullSafe(written[f"__{i}"]) for i, c in enumerate(keys)]
+        rows = rows.join(written, same, "left_anti")
+    count = Observation()
+    rows.observe(count, F.count(F.lit(1)).alias("n")).write.mode("append").partitionBy(*parts).format(fmt).save(path)
+    return int(count.get.get("n", 0))
+
+
+def append_batches(
+    path: str, keys: Sequence[str], parts: Sequence[str] = (), fmt: str = "parquet"
+) -> Callable[[DataFrame, int], int]:
+    """A function for ``foreachBatch`` that appends every row once, across crashes and restarts.
+
+    Unlike Spark's file sinks it keeps no log in the folder, so readers see batch
+    rows and streamed rows alike. Only the first batch after a start can be one
+    that was written before but not committed.
+    """
+    started = False
+
+    def write(batch: DataFrame, batch_id: int) -> int:
+        nonlocal started
+        written = append_rows(batch, path, keys, parts, fmt, replay=not started)
+        started = True
+        return written
+
+    return write
+
+
 def raw_zone_write(envelopes: DataFrame, root: str, mode: str = "append") -> None:
     """Append envelopes as single-line JSON under
     ``root/source=<src>/year=YYYY/month=MM/day=DD/hour=HH/``.
@@ -83,7 +166,8 @@ def catalog_register(
     """Register a partitioned Parquet folder as a table and pick up new partitions.
 
     Creates the table over ``path`` if it is absent, then recovers partitions
-    written since the last run; running it again is harmless. Returns the table.
+    written since the last run; running it again is harmless. A name that stands
+    for another folder is an error. Returns the table.
     """
     part_set = set(parts)
     cols = ", ".join(
@@ -92,11 +176,7 @@ def catalog_register(
         if f.name not in part_set
     ) + ", " + ", ".join(f"`{p}` {schema[p].dataType.simpleString()}" for p in parts)
     if spark.catalog.tableExists(table) and not _same_place(_location(spark, table), path):
-        # The name is moved to the new folder; the old folder's files stay.
-        if _is_external(spark, table):
-            spark.sql(f"DROP TABLE {table}")
-        else:
-            raise ValueError(f"{table} is a managed table at another location")
+        raise ValueError(f"{table} is the name of a table at {_location(spark, table)}")
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {table} ({cols}) USING parquet "
         f"PARTITIONED BY ({', '.join(parts)}) LOCATION '{path}'"
@@ -106,17 +186,9 @@ def catalog_register(
     return spark.table(table)
 
 
-def _describe(spark: SparkSession, table: str) -> dict:
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()
-    return {r["col_name"]: r["data_type"] for r in rows}
-
-
 def _location(spark: SparkSession, table: str) -> str:
-    return _describe(spark, table).get("Location", "")
-
-
-def _is_external(spark: SparkSession, table: str) -> bool:
-    return _describe(spark, table).get("Type", "").upper() == "EXTERNAL"
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()
+    return {r["col_name"]: r["data_type"] for r in rows}.get("Location", "")
 
 
 def _same_place(a: str, b: str) -> bool:
@@ -170,7 +242,7 @@ def compact(
     # One row per (range, partition) pair: bounded by ranges plus partitions.
     off = offsets.select(*[F.col(c).alias(f"__o_{c}") for c in ("__pid", *parts)], "__first", "__off")
     same = [ranged[c].eqNullSafe(off[f"__o_{c}"]) for c in ("__pid", *parts)]
-    numbered = ranged.join(F.broadcast(off), same, "left")
+    numbered = ranged.join(off, same, "left")
     numbered = numbered.withColumn("__pos", F.col("__mid") - F.col("__first"))
     numbered = numbered.withColumn(
         "__file", F.floor((F.col("__off") + F.col("__pos")) / F.lit(rows_per_file))
