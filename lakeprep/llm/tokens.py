@@ -6,6 +6,7 @@ import os
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import batched
+from string import punctuation
 
 import numpy as np
 
@@ -20,6 +21,8 @@ REMEMBERED = 600_000
 TOGETHER = 200
 
 _MARK = "<|endoftext|>"
+#: End of the Latin, Greek and Cyrillic letters, on which all versions of Unicode agree.
+_LAST_LETTER = "\u052f"
 
 
 def default_tokenizer() -> str:
@@ -33,12 +36,13 @@ class Encoder:
     A byte-level BPE file first splits a text so that white space only starts a
     piece. A text whose white space is all single blanks and line feeds can
     therefore be encoded word by word, each with the white space before it. New
-    words are encoded by the library, many in one call, parted by a special token
-    that no word holds; all other texts go to the library whole.
+    words are encoded by the library, many in one call; all other texts go to the
+    library whole. Words of letters skip the library's costly search for pieces, as
+    they are one piece each. Punctuation after them is a piece of its own.
     """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.parted = Tokenizer.from_file(path)
@@ -47,20 +51,61 @@ class Encoder:
         self.mark = self.parted.token_to_id(_MARK)
         small = self.plain.get_vocab_size(with_added_tokens=True) <= 1 << 16
         self.dtype = np.dtype("<u2" if small else "<u4")
+        self.lettered = Tokenizer(self.plain.model)
+        self.lettered.pre_tokenizer = pre_tokenizers.Sequence(
+            [
+                pre_tokenizers.Split(" ", "merged_with_next"),
+                pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False),
+            ]
+        )
+        vocabulary = self.plain.get_vocab(with_added_tokens=True)
+        self.after_blank = np.zeros(max(vocabulary.values()) + 1, bool)
+        # A blank is written as this letter in a byte-level vocabulary.
+        self.after_blank[[i for token, i in vocabulary.items() if token[0] == "\u0120"]] = True
         self.known: dict[str, bytes] = {}
+        self.tails: dict[str, bytes] = {}
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.plain.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
 
     def _learn(self, words: list[str]) -> None:
-        """Encode words that aren't known yet in one call."""
+        """Encode words that aren't known yet."""
         if len(self.known) + len(words) > REMEMBERED:
             self.known.clear()
+            self.tails.clear()
+        known, stems, others = self.known, {}, []
+        for word in words:
+            stem = word.rstrip(punctuation)
+            if stem.isalpha() and max(stem) <= _LAST_LETTER:
+                stems[word] = stem
+            else:
+                others.append(word)
+        self._learn_lettered(list({stem for stem in stems.values() if stem not in known}))
+        for word, stem in stems.items():
+            if word != stem:
+                tail = word[len(stem) :]
+                if tail not in self.tails:
+                    self.tails[tail] = self._whole(tail)
+                known[word] = known[stem] + self.tails[tail]
+        self._learn_others(others)
+
+    def _learn_lettered(self, words: list[str]) -> None:
+        if words:
+            found = self.lettered.encode_batch_fast([f" {' '.join(words)}"], add_special_tokens=False)[0].ids
+            ids = np.array(found, self.dtype)
+            starts = np.flatnonzero(self.after_blank[ids])
+            self._remember(words, ids, starts, np.append(starts[1:], len(ids)))
+
+    def _learn_others(self, words: list[str]) -> None:
+        if not words:
+            return
         # A word is kept without the blank before it; one after a line feed is kept with the feed.
         texts = [w if w[0] == "\n" else f" {w}" for w in words]
         ids = np.array(self.parted.encode_batch_fast([_MARK.join(texts)], add_special_tokens=False)[0].ids, self.dtype)
         ends = np.append(np.flatnonzero(ids == self.mark), len(ids))
-        starts = np.append(0, ends[:-1] + 1)
+        self._remember(words, ids, np.append(0, ends[:-1] + 1), ends)
+
+    def _remember(self, words: list[str], ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
         raw, width = ids.tobytes(), self.dtype.itemsize
         slices = map(slice, (starts * width).tolist(), (ends * width).tolist())
         self.known.update(zip(words, map(raw.__getitem__, slices), strict=True))

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import hashlib
+import os
 import random
 import zlib
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
 from lakeprep.llm import (
     fingerprints,
@@ -250,3 +253,15 @@ def test_fingerprints_follow_edits(odd, empty):
     long = [r for r in found if r["n_chars"] > 500]
     assert all(0.2 < r["near_edited"] < 0.9 and r["near_next"] < 0.2 for r in long)
     assert fingerprints.fingerprint_documents(empty).count() == 0
+
+
+def test_words_are_encoded_as_in_their_texts():
+    """Made-up words with every kind of ending, and all that the small tables hold."""
+    path = default_tokenizer()
+    library = Tokenizer.from_file(path)
+    library.encode_special_tokens = True
+    texts = ["It's a dog's life, isn't it?", "naïve Ελλάδα, мир! 漢字。 ab1 1ab x_y a-b. end...\nNew (line) 'quoted' ÿ' don'", "a , b .", "it's' I'll'"]
+    stored = pq.read_table(f"{os.environ['TEST_DATA_DIR']}/sf0.001/documents.parquet", columns=["text"])
+    texts += [t for t in stored["text"].to_pylist() if t]
+    found = [ids.tolist() for ids in Encoder(path).encode(texts)]
+    assert found == [library.encode(t, add_special_tokens=False).ids for t in texts]
