@@ -49,6 +49,20 @@ def daily_aggregate(df: DataFrame, dims: Sequence[str] = ("region", "currency"))
     )
 
 
+def sales_trend(daily: DataFrame) -> DataFrame:
+    """``daily_aggregate`` rows with rolling totals over seven calendar days and since the month began.
+
+    The windows run over one row per day, not over transactions.
+    """
+    rows = daily.select(F.make_date(*DATE_KEYS).alias("sales_date"), "region", "currency", "net_amount")
+    series = Window.partitionBy("region", "currency").orderBy(F.unix_date("sales_date")).rangeBetween(-6, 0)
+    month = Window.partitionBy("region", "currency", F.trunc("sales_date", "month")).orderBy("sales_date")
+    net = F.sum(F.coalesce("net_amount", F.lit(0).cast("decimal(18,2)")))
+    return rows.withColumns(
+        {"net_7d": net.over(series).cast("decimal(28,2)"), "net_month": net.over(month).cast("decimal(28,2)")}
+    )
+
+
 def monthly_region_sales(df: DataFrame) -> DataFrame:
     """Per month and region: transactions, net amount and distinct customers."""
     return (

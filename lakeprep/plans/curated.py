@@ -33,6 +33,11 @@ def curated_daily_aggregate(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def sales_trend_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily net sales per region and currency with totals of seven days and of the month so far."""
+    return curate.sales_trend(curated_daily_aggregate(spark, tables_dir))
+
+
 def monthly_region_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly net sales, transactions and distinct customers per region."""
     return curate.monthly_region_sales(cleaned_transactions(spark, tables_dir)).select(
@@ -157,6 +162,19 @@ FROM txn WHERE year IS NOT NULL
 GROUP BY year, month, day, region, currency
 """
 
+SALES_TREND_DAILY_SQL = f"""
+WITH daily AS ({CURATED_DAILY_AGGREGATE_SQL}), dated AS (
+  SELECT make_date(year, month, day) AS sales_date, region, currency, net_amount FROM daily
+)
+SELECT *,
+       CAST(sum(coalesce(net_amount, 0)) OVER (
+         PARTITION BY region, currency ORDER BY sales_date
+         RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW) AS DECIMAL(28,2)) AS net_7d,
+       CAST(sum(coalesce(net_amount, 0)) OVER (
+         PARTITION BY region, currency, date_trunc('month', sales_date) ORDER BY sales_date) AS DECIMAL(28,2)) AS net_month
+FROM dated
+"""
+
 MONTHLY_REGION_SALES_SQL = CLEANED_TRANSACTIONS_SQL + """
 SELECT year, month, region, count(*) AS txn_count,
        CAST(sum(cents) AS DECIMAL(18,2)) AS net_amount,

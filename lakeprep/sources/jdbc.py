@@ -1,9 +1,8 @@
 """Relational tables read in parallel ranges over a numeric column.
 
-Spark splits ``[lower, upper]`` of ``column`` into ``num_partitions`` strides
-and issues one range query per task, so no task reads the whole table. Rows
-outside the bounds are still read (by the first and last strides); the
-bounds only shape the split. When they are not given, one pushed-down
+``[lower, upper]`` of ``column`` is split into ``num_partitions`` ranges, and each
+task queries one, so no task reads the whole table. The first and last range are
+open, so rows outside the bounds are still read; the bounds only shape the split. When they are not given, one pushed-down
 ``min``/``max`` query asks the database for them.
 """
 
@@ -14,6 +13,21 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 
+def split_ranges(lower: int, upper: int, n: int) -> list[tuple[int | None, int | None]]:
+    """``n`` ranges of about equal width, as (start, end) without the end; None is open."""
+    if lower > upper or n < 1:
+        raise ValueError("a split needs lower <= upper and at least one range")
+    cuts = [lower + i * (upper - lower) // n for i in range(1, n)]
+    return list(zip([None, *cuts], [*cuts, None], strict=True))
+
+
+def range_predicate(column: str, start: int | None, end: int | None) -> str:
+    """SQL condition for a range; the one with an open start also takes nulls."""
+    if start is None:
+        return "1 = 1" if end is None else f"({column} < {end} OR {column} IS NULL)"
+    return f"{column} >= {start}" if end is None else f"({column} >= {start} AND {column} < {end})"
+
+
 def column_bounds(
     spark: SparkSession, url: str, table: str, column: str, properties: Mapping[str, str]
 ) -> tuple[int, int] | None:
@@ -44,12 +58,7 @@ def jdbc_scan(
             return spark.read.jdbc(url, table, properties=props)
         lower = bounds[0] if lower is None else lower
         upper = bounds[1] if upper is None else upper
+    ranges = split_ranges(lower, upper, max(1, num_partitions))
     return spark.read.jdbc(
-        url,
-        table,
-        column=column,
-        lowerBound=lower,
-        upperBound=max(upper, lower + 1),
-        numPartitions=max(1, num_partitions),
-        properties=props,
+        url, table, predicates=[range_predicate(column, *ends) for ends in ranges], properties=props
     )

@@ -49,11 +49,14 @@ def csv_files(landed: DataFrame) -> DataFrame:
     return landed.where(F.col("file_path").endswith(".csv"))
 
 
-def webhook_records(landed: DataFrame) -> DataFrame:
-    """Typed transaction records of landed JSON bodies; empty or invalid bodies give none."""
-    bodies = json_files(landed).select("file_path", parse_strict("content").alias("payload"))
-    recs = explode_records(bodies, "payload", ["file_path"])
-    return recs.select("file_path", F.col("pos").cast("int").alias("pos"), *typed_record("record"))
+def webhook_records(landed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed transaction records of landed JSON bodies; empty or invalid bodies give none.
+
+    ``keep`` columns of the file row are carried onto each of its records.
+    """
+    bodies = json_files(landed).select("file_path", parse_strict("content").alias("payload"), *keep)
+    recs = explode_records(bodies, "payload", ["file_path", *keep])
+    return recs.select("file_path", F.col("pos").cast("int").alias("pos"), *typed_record("record"), *keep)
 
 
 def invalid_json_files(landed: DataFrame) -> DataFrame:
@@ -135,17 +138,16 @@ def _parser(schema: T.StructType, keep: tuple[str, ...]):
 
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            rows = []
             for file_row in pdf.itertuples(index=False):
-                content = getattr(file_row, "content")
-                if content is None:
+                if file_row.content is None:
                     continue
                 carried = tuple(getattr(file_row, k) for k in keep)
-                rows.extend(r + carried for r in parse_csv_file(file_row.file_path, content))
-            frame = pd.DataFrame.from_records(rows, columns=cols)
-            frame["record_no"] = frame["record_no"].astype("int32")
-            frame["amount"] = frame["amount"].astype("float64")
-            yield frame
+                # Many small files make small frames; only one file's records are held at a time.
+                rows = [r + carried for r in parse_csv_file(file_row.file_path, file_row.content)]
+                if rows:
+                    yield pd.DataFrame.from_records(rows, columns=cols).astype(
+                        {"record_no": "int32", "amount": "float64"}
+                    )
 
     return parse
 
