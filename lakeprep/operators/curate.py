@@ -223,31 +223,31 @@ def customer_activity(facts: DataFrame, customers: DataFrame) -> DataFrame:
 def dimension_coverage(facts: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Two rows (customer, product): fact rows, null keys, unmatched rows and keys.
 
-    Facts are first reduced to one row per key with its row count, so the
-    match against each dimension shuffles distinct keys, not facts.
+    The facts are read once and reduced to one row per key with its row count, so
+    the match against the dimensions shuffles distinct keys, not facts.
     """
-
-    def one(dim_name: str, key: str, dim: DataFrame, dim_key: str) -> DataFrame:
-        per_key = facts.groupBy(F.col(key).alias("k")).agg(F.count(F.lit(1)).alias("n"))
-        keys = dim.select(F.col(dim_key).alias("k"), F.lit(True).alias("matched")).distinct()
-        missing = F.col("k").isNotNull() & F.col("matched").isNull()
-        return (
-            per_key.join(keys, "k", "left")
-            .agg(
-                F.sum("n").alias("fact_rows"),
-                F.sum(F.when(F.col("k").isNull(), F.col("n"))).alias("null_keys"),
-                F.sum(F.when(missing, F.col("n"))).alias("unmatched_rows"),
-                F.count_if(missing).alias("unmatched_keys"),
-            )
-            .select(
-                F.lit(dim_name).alias("dimension"),
-                *[
-                    F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-                    for c in ("fact_rows", "null_keys", "unmatched_rows", "unmatched_keys")
-                ],
-            )
-        )
-
-    return one("customer", "customer_id", customers, "customer_id").unionByName(
-        one("product", "product_id", products, "product_id")
-    )
+    names = ("customer", "product")
+    both = F.array(*(F.struct(F.lit(n).alias("dimension"), F.col(f"{n}_id").alias("k")) for n in names))
+    per_key = facts.select(F.inline(both)).groupBy("dimension", "k").agg(F.count("*").alias("n"))
+    known = [
+        table.select(F.lit(n).alias("dimension"), F.col(f"{n}_id").alias("k"), F.lit(True).alias("matched"))
+        for n, table in zip(names, (customers, products), strict=True)
+    ]
+    missing = F.col("k").isNotNull() & F.col("matched").isNull()
+    counts = {
+        "fact_rows": F.col("n"),
+        "null_keys": F.when(F.col("k").isNull(), F.col("n")),
+        "unmatched_rows": F.when(missing, F.col("n")),
+        "unmatched_keys": F.when(missing, 1),
+    }
+    # One aggregation without groups, so both rows appear for an empty table too.
+    totals = [
+        F.coalesce(F.sum(F.when(F.col("dimension") == n, count)), F.lit(0)).cast("bigint").alias(f"{n}_{name}")
+        for n in names
+        for name, count in counts.items()
+    ]
+    rows = [
+        F.struct(F.lit(n).alias("dimension"), *(F.col(f"{n}_{name}").alias(name) for name in counts)) for n in names
+    ]
+    matched = known[0].union(known[1]).distinct()
+    return per_key.join(matched, ["dimension", "k"], "left").agg(*totals).select(F.inline(F.array(*rows)))
