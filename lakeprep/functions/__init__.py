@@ -6,7 +6,6 @@ work stays inside the JVM and whole-stage code generation.
 
 from lakeprep.functions.time import (
     event_time,
-    hour_floor,
     iso_utc_text,
     written_date,
 )
@@ -30,7 +29,6 @@ from lakeprep.functions.text import (
 __all__ = [
     "cents",
     "event_time",
-    "hour_floor",
     "is_json",
     "iso_utc_text",
     "json_type",

@@ -72,8 +72,3 @@ def iso_utc_text(ts: Column | str) -> Column:
     return F.when(micros == "000000", base).otherwise(
         F.concat(base, F.lit("."), micros)
     )
-
-
-def hour_floor(ts: Column | str) -> Column:
-    """The instant truncated to the whole hour."""
-    return F.date_trunc("hour", _col(ts))

@@ -11,7 +11,6 @@ import datetime as _dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lakeprep.operators.clean import RAW_ID, latest_raw_version
 from lakeprep.session import scratch_folder
