@@ -3,8 +3,10 @@
 Every element of a page has a density: its characters per tag, lowered by the
 share of them that stands in links. The element whose children's densities have
 the largest sum holds the article; children within a line of text, such as bold
-words, don't count. The lowest density on the way from it up to the
-body is the threshold for neighbours along that way to belong to it too.
+words, don't count. The ``article``, ``main`` or wrapper around it adds all its
+blocks that aren't mostly links, so short ones such as headlines stay. The lowest
+density on the way up to the body is the threshold for neighbours along that way
+to belong to the article too.
 Elements that can't be part of an article by their tag, role or class name are left
 out before that.
 """
@@ -65,10 +67,13 @@ def _left_out(tag: str, attributes: str, open_: list[tuple[str, int]]) -> bool:
     return not LEFT_OUT_NAMES.isdisjoint(_PARTS.findall(names))
 
 
-def _read(html: str) -> tuple[list[_Element], list[tuple[int, int, str]]]:
-    """The page's elements in order, and its texts as (element, block, text)."""
+def _read(html: str) -> tuple[list[_Element], list[tuple[int, int, str, bool]]]:
+    """The page's elements in order, and its texts as (element, block, text, whether it is a link).
+
+    A top headline counts as text even if it links to its own page.
+    """
     elements = [_Element("body", -1)]
-    texts: list[tuple[int, int, str]] = []
+    texts: list[tuple[int, int, str, bool]] = []
     open_: list[tuple[str, int]] = []  # tag and element; -1 below an element that is left out
     at = block = in_link = 0
     lower = ""
@@ -77,7 +82,7 @@ def _read(html: str) -> tuple[list[_Element], list[tuple[int, int, str]]]:
     def add(text: str) -> None:
         if place >= 0 and text:
             text = unescape(text) if "&" in text else text
-            texts.append((place, block, text))
+            texts.append((place, block, text, in_link > 0 and all(x != "h1" for x, _ in open_)))
             n = len(text.strip())
             elements[place].chars += n
             if in_link:
@@ -164,6 +169,25 @@ def _measure(elements: list[_Element]) -> None:
                 elements[own.parent].sum += own.density
 
 
+def _around(elements: list[_Element], way: list[int]) -> int:
+    """The element that holds the whole article, of those on the way up from its densest part."""
+    named = [i for i in way if elements[i].tag in ("article", "main")]
+    if named:
+        whole = named[0]
+        for i in named[1:]:
+            others = (k for k in range(i + 1, elements[i].last + 1) if not whole <= k <= elements[whole].last)
+            if any(elements[k].tag == "article" and k not in way for k in others):
+                break
+            whole = i
+        return whole
+    best = elements[way[0]]
+    for i in way[1:]:
+        if elements[i].chars > best.chars:
+            plain = elements[i].chars - elements[i].link_chars
+            return i if 2 * (best.chars - best.link_chars) > plain else way[0]
+    return way[0]
+
+
 def main_text(html: str | None) -> str:
     """The article of a page: a line for each block, white space in a block as one blank."""
     if not html:
@@ -183,9 +207,15 @@ def main_text(html: str | None) -> str:
             for i, own in enumerate(elements)
             if own.parent in above and i not in way and own.tag not in INLINE and own.density >= threshold
         ]
+    whole = _around(elements, way)
     blocks: dict[int, list[str]] = {}
-    for place, block, text in texts:
-        if any(a <= place <= b for a, b in inside):
+    nearby: dict[int, int] = {}  # unlinked less linked characters of the other blocks around the densest part
+    for place, block, text, linked in texts:
+        if whole <= place <= elements[whole].last:
+            nearby[block] = nearby.get(block, 0) + len(text.strip()) * (-1 if linked else 1)
+    for place, block, text, _ in texts:
+        around = whole <= place <= elements[whole].last and nearby[block] >= 0
+        if around or any(a <= place <= b for a, b in inside):
             blocks.setdefault(block, []).append(text)
     lines = (" ".join("".join(parts).split()) for parts in blocks.values())
     return "\n".join(line for line in lines if line)

@@ -229,6 +229,17 @@ def test_main_text_leaves_the_rest_of_the_page_out(spark):
     assert {r["page"]["page_id"]: r["text"] for r in found.collect()} == {1: article, 2: "", 3: "", 4: "", 5: "plain"}
 
 
+def test_main_text_keeps_short_blocks_beside_the_longest_part():
+    long = "".join(f"<p>{words(i, 80)}</p>" for i in range(5))
+    short = "<section><p>A short one.</p><p>And one more.</p></section>"
+    links = "<ul><li><a href=x>Another page</a></li></ul>"
+    lines = ["The headline", *(words(i, 80) for i in range(5)), "A short one.", "And one more."]
+    for tag in ("article", "main", "div"):
+        for title in ("The headline", "<a href=y>The headline</a>"):
+            page = f"<body><{tag}><h1>{title}</h1><div>{long}</div>{short}{links}</{tag}><div><p>Elsewhere</p></div></body>"
+            assert main_text.main_text(page).split("\n") == lines
+
+
 def test_urls_follow_the_longest_rule_or_mined_ones(spark):
     rules = {"com/": "allow", "shop.com/en/": "block", "org/ads/": "block"}
     urls = [f"http://w{i}.com/news/{i}" for i in range(30)] + [f"http://w{i}.org/ads/{i}" for i in range(30)]
