@@ -8,7 +8,8 @@ blocks that aren't mostly links, so short ones such as headlines stay. The lowes
 density on the way up to the body is the threshold for neighbours along that way
 to belong to the article too.
 Elements that can't be part of an article by their tag, role or class name are left
-out before that.
+out before that. A name doesn't count against an element that holds the article or
+most of the page's unlinked text: wrappers are often named after what they also hold.
 """
 
 from __future__ import annotations
@@ -43,28 +44,33 @@ LEFT_OUT_NAMES = frozenset(
     "notices popup promo promoted promotion related search share sharing sidebar signup social sponsor sponsored "
     "subscribe toolbar widget".split()
 )
+#: Of these, the ones that readers write; they can be longer than the article.
+DISCUSSION = frozenset("comment comments disqus".split())
 #: An element that ends when one of its own kind begins in the same parent.
 ENDS_ALIKE = frozenset("li dt dd tr td th option".split())
 
 
 class _Element:
-    __slots__ = ("chars", "density", "last", "link_chars", "link_tags", "parent", "sum", "tag", "tags")
+    __slots__ = ("chars", "density", "last", "link_chars", "link_tags", "names", "parent", "sum", "tag", "tags")
 
-    def __init__(self, tag: str, parent: int):
-        self.tag, self.parent = tag, parent
+    def __init__(self, tag: str, parent: int, names: frozenset[str] = frozenset()):
+        self.tag, self.parent, self.names = tag, parent, names
         self.chars = self.tags = self.link_chars = self.link_tags = self.last = 0
         self.density = self.sum = 0.0
 
 
-def _left_out(tag: str, attributes: str, open_: list[tuple[str, int]]) -> bool:
-    if tag in LEFT_OUT:
-        return True
+def _left_out(tag: str, open_: list[tuple[str, int]]) -> bool:
     if tag == "header":  # the site's, not the article's
         return all(x not in ("article", "main") for x, _ in open_)
-    if not attributes or tag in ("html", "body", "article", "main"):
-        return False
+    return tag in LEFT_OUT
+
+
+def _listed_names(attributes: str) -> frozenset[str]:
+    """The words in an element's class, id and role that mark it as no part of the article."""
+    if not attributes:
+        return frozenset()
     names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)).lower()
-    return not LEFT_OUT_NAMES.isdisjoint(_PARTS.findall(names))
+    return LEFT_OUT_NAMES.intersection(_PARTS.findall(names))
 
 
 def _read(html: str) -> tuple[list[_Element], list[tuple[int, int, str, bool]]]:
@@ -134,8 +140,8 @@ def _read(html: str) -> tuple[list[_Element], list[tuple[int, int, str, bool]]]:
             continue
         if tag in ("html", "body"):
             continue
-        if place >= 0 and not _left_out(tag, match[3], open_):
-            elements.append(_Element(tag, place))
+        if place >= 0 and not _left_out(tag, open_):
+            elements.append(_Element(tag, place, _listed_names(match[3])))
             place = len(elements) - 1
         else:
             place = -1
@@ -145,6 +151,35 @@ def _read(html: str) -> tuple[list[_Element], list[tuple[int, int, str, bool]]]:
     return elements, texts
 
 
+def _drop_named(elements: list[_Element]) -> set[int]:
+    """Empty the elements that their names mark as no part of the article, and return them with all they hold."""
+    if not any(own.names for own in elements):
+        return set()
+    plain = [own.chars - own.link_chars for own in elements]
+    last = list(range(len(elements)))
+    for i in range(len(elements) - 1, 0, -1):
+        above = elements[i].parent
+        plain[above] += plain[i]
+        last[above] = max(last[above], last[i])
+    whole = [i for i, own in enumerate(elements) if own.tag in ("article", "main") and plain[i]]
+    # Single comments and teasers can be articles too: the longest one counts.
+    whole = [i for i in whole if not elements[i].names] or whole
+    whole = [i for i in whole if elements[i].tag == "article"] or whole
+    article = max(whole, key=lambda i: plain[i], default=-1)
+    dropped: set[int] = set()
+    for i, own in enumerate(elements):
+        if not own.names or own.tag in ("article", "main") or i in dropped or i <= article <= last[i]:
+            continue
+        beside = article > last[i] or 0 <= article <= last[article] < i
+        if 2 * plain[i] > plain[0] and not (beside and own.names & DISCUSSION):
+            continue
+        dropped.update(range(i, last[i] + 1))
+    for i in dropped:
+        own = elements[i]
+        own.chars = own.tags = own.link_chars = own.link_tags = 0
+    return dropped
+
+
 def _measure(elements: list[_Element]) -> None:
     for i in range(len(elements) - 1, -1, -1):
         own = elements[i]
@@ -193,6 +228,7 @@ def main_text(html: str | None) -> str:
     if not html:
         return ""
     elements, texts = _read(html)
+    dropped = _drop_named(elements)
     _measure(elements)
     best = max(range(len(elements)), key=lambda i: (elements[i].sum, i)) if elements[0].sum else 0
     way = [best]
@@ -211,9 +247,11 @@ def main_text(html: str | None) -> str:
     blocks: dict[int, list[str]] = {}
     nearby: dict[int, int] = {}  # unlinked less linked characters of the other blocks around the densest part
     for place, block, text, linked in texts:
-        if whole <= place <= elements[whole].last:
+        if place not in dropped and whole <= place <= elements[whole].last:
             nearby[block] = nearby.get(block, 0) + len(text.strip()) * (-1 if linked else 1)
     for place, block, text, _ in texts:
+        if place in dropped:
+            continue
         around = whole <= place <= elements[whole].last and nearby[block] >= 0
         if around or any(a <= place <= b for a, b in inside):
             blocks.setdefault(block, []).append(text)

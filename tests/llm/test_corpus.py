@@ -240,6 +240,19 @@ def test_main_text_keeps_short_blocks_beside_the_longest_part():
             assert main_text.main_text(page).split("\n") == lines
 
 
+def test_main_text_survives_wrappers_with_listed_names():
+    long = "".join(f"<p>{words(i, 80)}</p>" for i in range(5))
+    text = "\n".join(words(i, 80) for i in range(5))
+    sidebar = "<div class=sidebar><p>About this site.</p></div>"
+    for name in ("content with-sidebar", "content-sidebar-wrap"):
+        assert main_text.main_text(f'<div class="{name}"><article>{long}</article>{sidebar}</div>') == text
+        assert main_text.main_text(f'<div class="{name}"><div>{long}</div>{sidebar}</div>') == text
+        # Made-up comments, longer than the article.
+        comments = f"<div id=comments>{long}{long}</div>"
+        page = f'<div class="{name}"><article><p>A short article.</p></article></div>{comments}'
+        assert main_text.main_text(page) == "A short article."
+
+
 def test_urls_follow_the_longest_rule_or_mined_ones(spark):
     rules = {"com/": "allow", "shop.com/en/": "block", "org/ads/": "block"}
     urls = [f"http://w{i}.com/news/{i}" for i in range(30)] + [f"http://w{i}.org/ads/{i}" for i in range(30)]
