@@ -4,7 +4,9 @@ Vectors with the same label are dealt into shards. Every shard gets a hierarchic
 navigable small-world graph, and every vector of the label is looked up in every
 shard: a beam search finds the neighbourhood, then all vectors within the
 threshold are collected from neighbour to neighbour. A sample of the lookups is
-repeated by brute force; while too few links are found, the beam is widened.
+repeated by brute force; while too few of the links and nearest neighbours are found,
+the beam is widened. The nearest ones count at any distance, as links between two
+shards can be too rare to judge by.
 Links count only if the cosine in double precision reaches the threshold.
 
 Equal vectors are folded into one before the search.
@@ -29,9 +31,13 @@ SHARD = 8192
 #: Neighbours that a vector keeps on the upper layers; twice as many on the lowest.
 NEIGHBOURS = 12
 BEAM = 32
-#: Lookups that are repeated by brute force in each shard, and the share of their links to find.
+#: Lookups that are repeated by brute force in each shard, the nearest neighbours that each has to find besides its
+#: links, and the share of them to find on average.
 AUDITED = 64
+NEAREST = 10
 RECALL = 0.99
+#: Vector components that are compared by brute force in the time that a beam takes for each of its vectors.
+COMPARED = 40_000
 #: The search works in single precision and looks this much below the threshold.
 SLACK = 1e-4
 
@@ -142,16 +148,24 @@ def _unit(rows: np.ndarray) -> np.ndarray:
 
 
 def audited_beam(graph: SmallWorld, queries: np.ndarray, least: float) -> int:
-    """The first beam, doubled as often as needed, that finds enough of the links of some queries."""
-    sample = queries[:: max(1, len(queries) // AUDITED)]
-    links = [np.flatnonzero(graph.vectors @ query >= least) for query in sample]
+    """The first beam, doubled as often as needed, that finds enough of the links and nearest neighbours of some queries.
+
+    Once a wider beam would take longer than brute force, it is the whole graph, which is searched that way.
+    """
+    audits = []
+    for query in queries[:: max(1, len(queries) // AUDITED)]:
+        cosine = graph.vectors @ query
+        nearest = np.partition(cosine, -min(NEAREST, len(cosine)))[-min(NEAREST, len(cosine))]
+        # Rounding differs with the number of vectors that are multiplied at once.
+        bound = min(least, float(nearest) - 1e-6)
+        audits.append((query, bound, np.flatnonzero(cosine >= min(least, nearest))))
     beam = BEAM
-    while beam < len(graph.vectors):
-        found = sum(len(np.intersect1d(x, graph.within(q, least, beam))) for q, x in zip(sample, links, strict=True))
-        if found >= RECALL * sum(map(len, links)):
-            break
+    while beam == BEAM or beam * COMPARED <= graph.vectors.size:
+        shares = [len(np.intersect1d(x, graph.within(q, bound, beam))) / len(x) for q, bound, x in audits]
+        if np.mean(shares) >= RECALL:
+            return beam
         beam *= 2
-    return beam
+    return len(graph.vectors)
 
 
 def _search(group: pd.DataFrame) -> pd.DataFrame:

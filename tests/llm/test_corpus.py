@@ -217,6 +217,33 @@ def test_vectors_match_brute_force(spark):
     assert all(found[i]["n_links"] == 0 and found[i]["kept"] for i in range(401, 405))
 
 
+def test_lookups_without_links_are_audited_by_their_nearest_neighbours():
+    draw = np.random.default_rng(4)
+    unit = draw.normal(size=(1700, 64)).astype(np.float32)
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    graph, queries = vectors.SmallWorld(unit[:1500]), unit[1500:]
+    cosine = queries @ graph.vectors.T
+    assert cosine.max() < 0.93
+    beam = vectors.audited_beam(graph, queries, 0.93)
+    tenth = np.sort(cosine, axis=1)[:, -10] - 1e-6
+    found = [len(graph.within(q, least, beam)) for q, least in zip(queries, tenth, strict=True)]
+    assert np.mean(found) >= 0.98 * 10
+
+
+def test_vectors_are_linked_across_shards(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "SHARD", 100)
+    draw = np.random.default_rng(5)
+    centres = draw.normal(size=(150, 16))
+    rows = [(i, (centres[i % 150] + draw.normal(size=16) * 0.15).tolist(), 0) for i in range(450)]
+    found = vectors.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))
+    found = {r["vec_id"]: r["n_links"] for r in found.collect()}
+    unit = np.array([v for _, v, _ in rows])
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    near = (unit @ unit.T >= 0.93) & ~np.eye(450, dtype=bool)
+    assert near.sum() > 200
+    assert [found[i] for i in range(450)] == near.sum(1).tolist()
+
+
 def test_main_text_leaves_the_rest_of_the_page_out(spark):
     page = """<html><head><title>T</title></head><body><div id="cookie-notice"><p>We use cookies, many of them.</p></div>
     <header><h1>Site</h1></header><ul class=menu><li>a<li>b</ul><main><section><h2>Title &amp; more</h2>
