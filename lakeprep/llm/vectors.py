@@ -186,6 +186,8 @@ def _search(group: pd.DataFrame) -> pd.DataFrame:
     graph, units = SmallWorld(_unit(rows)), _unit(queries)
     beam = audited_beam(graph, units, THRESHOLD - SLACK)
     links, root = np.zeros(len(ids), np.int64), ids.copy()
+    # Within a shard either end may find a link, or both: a mark for each pair, set by whichever does.
+    linked = np.zeros((len(ids), len(ids)) if own else (0, 0), bool)
     for i, query in enumerate(queries):
         found = graph.within(units[i], THRESHOLD - SLACK, beam)
         cosine = rows[found] @ query / np.sqrt(squares[found] * (query @ query))
@@ -193,12 +195,15 @@ def _search(group: pd.DataFrame) -> pd.DataFrame:
         me = i if own else len(rows) + i
         if own:
             found = found[found != i]
+            linked[i, found] = linked[found, i] = True
         else:
             links[found] += asked_copies[i]
-        links[me] += copies[found].sum()
+            links[me] += copies[found].sum()
         joined = np.unique(np.append(root[found], root[me]))
         if len(joined) > 1:
             root[np.isin(root, joined)] = joined[0]
+    for i, others in enumerate(linked):
+        links[i] = copies[others].sum()
     return pd.DataFrame({"id": ids, "n": links, "root": root})
 
 

@@ -8,6 +8,7 @@ import random
 import zlib
 
 import numpy as np
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
@@ -244,6 +245,19 @@ def test_vectors_are_linked_across_shards(spark, monkeypatch):
     assert [found[i] for i in range(450)] == near.sum(1).tolist()
 
 
+def test_links_count_for_both_ends_if_one_finds_them(monkeypatch):
+    within = vectors.SmallWorld.within
+
+    def later_ones(graph, query, least, beam):
+        found = within(graph, query, least, beam)
+        return found[found >= np.argmax(graph.vectors @ query)]
+
+    monkeypatch.setattr(vectors.SmallWorld, "within", later_ones)
+    rows = [[1.0, 0.0], [1.0, 0.1], [1.0, 0.2], [0.0, 1.0]]
+    group = pd.DataFrame({"id": range(4), "copies": [1, 2, 1, 1], "vector": rows, "indexed": True, "asks": True})
+    assert vectors._search(group)["n"].tolist() == [3, 2, 3, 0]
+
+
 def test_main_text_leaves_the_rest_of_the_page_out(spark):
     page = """<html><head><title>T</title></head><body><div id="cookie-notice"><p>We use cookies, many of them.</p></div>
     <header><h1>Site</h1></header><ul class=menu><li>a<li>b</ul><main><section><h2>Title &amp; more</h2>
