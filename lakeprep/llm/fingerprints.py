@@ -3,8 +3,8 @@
 A k-mer is ``K`` characters in a row. It is a closed syncmer if, of the ``S``-mers
 inside it, the one with the smallest hash is the first or the last. Whether a
 k-mer is chosen depends on nothing around it, so a passage keeps its anchors
-wherever it moves. A fingerprint holds the ``ANCHORS`` syncmers with the smallest
-hashes, each with its place in the text.
+wherever it moves. A fingerprint holds the hashes of all syncmers, each with its place
+in the text, so it grows with the text.
 """
 
 from __future__ import annotations
@@ -22,7 +22,8 @@ from lakeprep.llm.tasks import ship_code
 
 #: The ``K - S + 1`` = 8 S-mers of a k-mer are compared in three steps of doubling.
 K, S = 12, 5
-ANCHORS = 48
+#: Characters of texts whose fingerprints are handed on together.
+TOGETHER = 4_000_000
 _ANCHOR = np.dtype([("hash", ">u4"), ("at", ">u4")])
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -33,7 +34,7 @@ def _mixed(x: np.ndarray) -> np.ndarray:
 
 
 def anchors(text: str) -> np.ndarray:
-    """The fingerprint as an array of ``hash, at``, by ascending hash.
+    """The fingerprint as an array of ``hash, at``, by ascending place.
 
     A text shorter than a k-mer has itself as its only anchor; an empty one has none.
     """
@@ -54,28 +55,36 @@ def anchors(text: str) -> np.ndarray:
     at = np.flatnonzero((least == inner[: len(least)]) | (least == inner[last:]))
     # Three S-mers cover all characters of the k-mer.
     whole = (inner[at] * _STEP + inner[at + S]) * _STEP + inner[at + last]
-    hashes, first = np.unique((_mixed(whole) >> np.uint64(32)).astype(np.uint32), return_index=True)
-    found = np.empty(min(len(hashes), ANCHORS), _ANCHOR)
-    found["hash"], found["at"] = hashes[:ANCHORS], at[first[:ANCHORS]]
+    found = np.empty(len(at), _ANCHOR)
+    found["hash"], found["at"] = _mixed(whole) >> np.uint64(32), at
     return found
 
 
+def _numbered(hashes: np.ndarray) -> np.ndarray:
+    """Each hash with the number of equal ones before it, so that all differ."""
+    order = np.argsort(hashes, kind="stable")
+    _, counts = np.unique(hashes, return_counts=True)
+    before = np.empty(len(hashes), np.uint64)
+    before[order] = np.arange(len(hashes)) - np.repeat(np.cumsum(counts) - counts, counts)
+    return (hashes.astype(np.uint64) << np.uint64(32)) | before
+
+
 def likeness(one: np.ndarray, other: np.ndarray) -> float:
     """Share of anchors that two fingerprints have in common in the same order, from 0 to 1.
 
-    Both are compared up to the largest hash that both cover. Two empty texts are alike.
+    Of repeated anchors, the first answers to the first, the second to the second
+    and so on. Two empty texts are alike.
     """
     if not len(one) or not len(other):
         return float(len(one) == len(other))
-    covered = min((int(x["hash"][-1]) for x in (one, other) if len(x) == ANCHORS), default=2**32)
-    places = dict(zip(*(x[one["hash"] <= covered].tolist() for x in (one["hash"], one["at"])), strict=True))
-    others = other[other["hash"] <= covered]
-    shared = sorted((at, places[x]) for x, at in others.tolist() if x in places)
+    _, places, others = np.intersect1d(
+        _numbered(one["hash"]), _numbered(other["hash"]), assume_unique=True, return_indices=True
+    )
     rising: list[int] = []  # longest rising sequence of places
-    for _, at in shared:
+    for at in places[np.argsort(others)].tolist():
         i = bisect_left(rising, at)
         rising[i : i + 1] = [at]
-    return 2 * len(rising) / (len(places) + len(others))
+    return 2 * len(rising) / (len(one) + len(other))
 
 
 def edit(text: str, following: str) -> str:
@@ -100,7 +109,7 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         last = None
         for batch in batches:
-            rows = []
+            rows, size = [], 0
             ids = batch["doc_id"].astype(object)
             for part, follows, doc_id, text in zip(batch["range"], batch["follows"], ids, batch["text"], strict=True):
                 text = text or ""
@@ -121,6 +130,10 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
                             likeness(marks, own),
                         )
                     )
+                    size += len(before)
+                    if size >= TOGETHER:
+                        yield pd.DataFrame(rows, columns=columns).astype({"doc_id": "Int64"})
+                        rows, size = [], 0
                 last = None if follows else (part, doc_id, text, own)
             yield pd.DataFrame(rows, columns=columns).astype({"doc_id": "Int64"})
 

@@ -320,6 +320,18 @@ def test_fingerprints_follow_edits(odd, empty):
     assert fingerprints.fingerprint_documents(empty).count() == 0
 
 
+def test_passages_keep_all_anchors_in_long_texts():
+    passage = words(1, 60)
+    own = fingerprints.anchors(passage)
+    long = words(2, 9000)
+    found = fingerprints.anchors(f"{long} {passage} {words(3, 9000)}")
+    moved = found[np.isin(found["at"], own["at"] + len(long) + 1)]
+    assert len(own) > 50
+    assert set(own["hash"].tolist()) <= set(moved["hash"].tolist())
+    assert fingerprints.likeness(found, found) == 1
+    assert fingerprints.likeness(own, found) == 2 * len(own) / (len(own) + len(found))
+
+
 def test_words_are_encoded_as_in_their_texts():
     """Made-up words with every kind of ending, and all that the small tables hold."""
     path = default_tokenizer()
