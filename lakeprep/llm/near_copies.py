@@ -4,8 +4,10 @@ Every shingle of a text sends arrivals, like a Poisson process whose rate is the
 shingle's count, to the registers of the text's signature. A register keeps the
 shingle that arrived first, and the process ends once no later arrival can come
 first anywhere. Two texts agree in a register with the probability Jaccard
-similarity of their shingle counts. Texts that agree in all registers of a band
-are candidates. The candidates' families are then compared by their sets of
+similarity of their shingle counts. A text that repeats shingles gets a second
+signature in which each counts once, so that texts are also found if they only
+repeat them a different number of times. Texts that agree in all registers of a
+band are candidates. The candidates' families are then compared by their sets of
 shingles, and texts whose Jaccard similarity reaches the threshold are linked.
 
 Equal texts are folded into one before anything else and unfolded at the end.
@@ -76,6 +78,20 @@ def band_keys(signature: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
+def all_band_keys(sets: list[tuple[np.ndarray, np.ndarray]]) -> list[np.ndarray]:
+    """The keys of each (shingles, counts), by counts and with every shingle counted once.
+
+    Without repeated shingles both are the same, so texts with and without them can meet.
+    """
+    keys = list(band_keys(signatures(sets)))
+    repeating = [i for i, (_, counts) in enumerate(sets) if (counts > 1).any()]
+    if repeating:
+        once = band_keys(signatures([(sets[i][0], np.ones_like(sets[i][1])) for i in repeating]))
+        for i, more in zip(repeating, once, strict=True):
+            keys[i] = np.union1d(keys[i], more)
+    return keys
+
+
 def similar_pairs(sets: list[np.ndarray], threshold: float) -> tuple[list[int], list[int]]:
     """All pairs of sets with a Jaccard similarity of ``threshold`` or more, by an index from element to sets."""
     size = np.array([len(s) for s in sets])
@@ -104,7 +120,7 @@ def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for at in range(0, len(batch), TOGETHER):
             some = batch.iloc[at : at + TOGETHER]
             sets = [np.unique(s, return_counts=True) for s in shingle_hashes(list(some["text"]), WIDTH)]
-            bands = list(band_keys(signatures(sets)))
+            bands = all_band_keys(sets)
             yield pd.DataFrame(
                 {
                     "id": some["id"].to_numpy(),

@@ -195,6 +195,16 @@ def test_near_copies_match_brute_force(spark, odd, empty):
     assert near_copies.without_near_copies(odd).columns == odd.columns
 
 
+def test_near_copies_may_repeat_a_passage_more_often(spark):
+    rows = []
+    for i in range(12):
+        passage, rest = words(1000 + i, 5).split(), words(2000 + i, 195)
+        for k, times in enumerate((1, 40)):
+            rows.append((2 * i + k, " ".join([*passage * times, *passage[:4], rest]), "aa", "s"))
+    found = {r["doc_id"]: r["class_id"] for r in near_copies.near_copies(documents(spark, rows)).collect()}
+    assert found == {i: i - i % 2 for i in range(24)}
+
+
 def test_components_of_a_path(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(20)] + [(40, 30), (30, 30)], "a long, b long")
     found = {r["node"]: r["component"] for r in components(links).collect()}
