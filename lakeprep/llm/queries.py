@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeprep.llm import (
+    contamination,
+    filter_audit,
     fingerprints,
     language,
     lines,
@@ -16,6 +18,7 @@ from lakeprep.llm import (
     token_files,
     url_filter,
     vectors,
+    whitening,
 )
 from lakeprep.llm.tokens import default_tokenizer
 from lakeprep.session import table_path, work_path
@@ -95,3 +98,42 @@ def judge_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Link all embeddings of a label with a cosine of 0.93 or more and keep one of each component."""
     return vectors.near_vectors(_table(spark, tables_dir, "embeddings"))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Show for every order of five text filters what each step removes from each source."""
+    return filter_audit.filter_interactions(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whiten all embeddings: a row for each of the eight components with the largest variance."""
+    found = whitening.whiten(_table(spark, tables_dir, "embeddings"), most=8)
+    return found.select("row.vec_id", "n", "deviation", "identity_error", F.posexplode("components")).select(
+        "vec_id", (F.col("pos") + 1).alias("component"), "n", "deviation", "col.whitened", "col.explained", "identity_error"
+    )
+
+
+def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Show which documents hold ten words in a row of a benchmark item, and how many of their words that covers."""
+    found = contamination.find_passages(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+    exact = F.filter("matches", lambda m: m["exact"])
+
+    def items(matches: Column) -> Column:
+        return F.array_distinct(F.flatten(F.transform(matches, lambda m: m["items"])))
+
+    rows = found.select(
+        "row.doc_id",
+        F.col("n_words").cast("long").alias("n_words"),
+        contamination.words_covered(exact).cast("long").alias("n_hit"),
+        F.array_sort(F.transform(items(exact), lambda x: x.cast("string"))).alias("items"),
+        F.size(items(F.col("matches"))).cast("long").alias("n_near_items"),
+    )
+    return rows.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+        "n_near_items",
+    )
