@@ -222,5 +222,6 @@ def without_near_copies(docs: DataFrame) -> DataFrame:
 
     Rows with a null ``doc_id`` stay, and so do repeated rows of a kept ``doc_id``.
     """
-    dropped = near_copies(docs).where("NOT kept").select(F.col("doc_id").alias("_dropped")).distinct()
-    return docs.join(dropped, F.col("doc_id") == F.col("_dropped"), "left_anti")
+    dropped = near_copies(docs).where("NOT kept").select(F.col("doc_id").alias("id")).distinct()
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("id"))
+    return rows.join(dropped, "id", "left_anti").select("row.*")

@@ -24,6 +24,8 @@ from lakeprep.llm.tokens import END_ID, encoder
 
 #: A block ends with the document that brings it to this many tokens.
 BLOCK_TOKENS = 500_000
+#: Ids below this are counted in a table with a place for each; larger ones are sorted.
+COUNTED = 1 << 20
 BLOCKS = (
     "part int, start long, doc_ids array<long>, n_tokens array<long>, by_rank binary, control binary, data binary"
 )
@@ -33,11 +35,15 @@ _WIDTHS = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3).astype(np.in
 
 def encode_ids(ids: np.ndarray) -> tuple[bytes, bytes, bytes]:
     """``by_rank, control, data`` of an array of token ids."""
-    tokens, inverse, counts = np.unique(ids, return_inverse=True, return_counts=True)
-    order = np.argsort(-counts, kind="stable")
-    ranks = np.empty(len(order), "<u4")
+    if ids.max(initial=0) < COUNTED:
+        counts = np.bincount(ids)
+        tokens, places = np.arange(len(counts)), ids
+    else:
+        tokens, places, counts = np.unique(ids, return_inverse=True, return_counts=True)
+    order = np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)]
+    ranks = np.empty(len(counts), "<u4")
     ranks[order] = np.arange(len(order))
-    ranks = ranks[inverse]
+    ranks = ranks[places]
     width = 1 + (ranks >= 1 << 8).astype(np.uint8) + (ranks >= 1 << 16) + (ranks >= 1 << 24)
     codes = np.zeros(-(-len(ids) // 4) * 4, np.uint8)
     codes[: len(ids)] = width - 1
