@@ -97,10 +97,14 @@ def candidates(docs: DataFrame, windows: DataFrame, reach: int) -> DataFrame:
         own = rarest.select("id", F.col(f"{word}.term").alias("term"), F.col(f"{word}.at").alias("place"), "second")
         return index.join(own, "term").select("doc", "id", (F.col("at") - F.col("place")).alias("start"), "second")
 
-    first = starts("first").withColumn("cell", F.floor(F.col("start") / reach))
-    # A start within reach lies in the same cell or in one beside it.
-    cells = F.transform(F.array(F.lit(-1), F.lit(0), F.lit(1)), lambda k: F.floor(F.col("start") / reach) + k)
-    second = starts("second").select("doc", "id", F.col("start").alias("other"), F.explode(cells).alias("cell"))
+    def cell(start: Column) -> Column:
+        return F.floor(start / (8 * reach))
+
+    start = F.col("start")
+    first = starts("first").withColumn("cell", cell(start))
+    # Cells are wide, so those within reach of a start are mostly one, and two at most.
+    cells = F.array_distinct(F.array(cell(start - reach), cell(start + reach)))
+    second = starts("second").select("doc", "id", start.alias("other"), F.explode(cells).alias("cell"))
     met = first.where("second IS NOT NULL").join(
         second.withColumnsRenamed({"doc": "doc2", "id": "id2", "cell": "cell2"}),
         F.expr(f"doc = doc2 AND id = id2 AND cell = cell2 AND abs(start - other) < {reach}"),
@@ -151,8 +155,9 @@ def find_passages(docs: DataFrame, items: DataFrame, size: int = WINDOW, slack:
 
     matches = F.filter(F.transform("candidates", judged), lambda m: m["exact"] | m["near"])
     return (
-        docs.select(F.struct("*").alias("row"), key.alias("doc"), words_of(F.col("text")).alias("words"))
+        docs.select(F.struct("*").alias("row"), key.alias("doc"))
         .join(_stored(found, "candidates"), "doc", "left")
+        .select("row", words_of(F.col("row.text")).alias("words"), "candidates")
         .select("row", F.size("words").alias("n_words"), F.coalesce(matches, F.array()).alias("matches"))
     )
 
