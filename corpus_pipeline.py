@@ -17,31 +17,51 @@ from lakeprep.session import table_path, work_path
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop texts without letters and texts that are long enough to tell but fit no single language."""
+    """Drop texts that have no letters, null ones included, and texts that fit no single language.
+
+    An empty table stays empty. If no document has a ``lang`` to learn from, none is identified and all go.
+    """
     found = language.identify_languages(docs)
-    unclear = F.col("language.ambiguous") & (F.length("doc.text") >= language.EVIDENCE)
-    return found.where((F.col("language.lang_pred") != language.UNKNOWN) & ~unclear).select("doc.*")
+    return found.where((F.col("language.lang_pred") != language.UNKNOWN) & ~F.col("language.ambiguous")).select("doc.*")
 
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Take out the lines that ten or more documents share."""
+    """Take out the lines that ten or more documents share.
+
+    A document that would lose most of its text is a copy of others rather than one with repeated
+    lines, so it stays as it is: the next stage keeps one of each group of copies. A null text becomes
+    empty. Repeated rows count as documents of their own, and an empty table stays empty.
+    """
     cleaned = lines.drop_common_lines(docs, threshold=10)
-    changed = {"text": F.col("cleaned.text"), "n_chars": F.length("cleaned.text").cast("long")}
+    before = F.coalesce("doc.text", F.lit(""))
+    text = F.when(2 * F.length("cleaned.text") < F.length(before), before).otherwise(F.col("cleaned.text"))
+    changed = {"text": text, "n_chars": F.length(text).cast("long")}
     return cleaned.select(*(changed.get(c, F.col(f"doc.`{c}`")).alias(c) for c in docs.columns))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each class of near copies."""
+    """Keep one document of each class of near copies, that with the smallest ``doc_id``.
+
+    Null, empty and blank texts are copies of equal ones only. Rows with a null ``doc_id`` stay, and so
+    do repeated rows of a document that is kept. An empty table stays empty.
+    """
     return near_copies.without_near_copies(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that the sources get their shares of the words."""
+    """Repeat or leave out documents so that the sources get their shares of the words.
+
+    A null source is one of its own. An empty table stays empty.
+    """
     return mixing.mixed_documents(docs, weights=[1, 2, 3], cap=3)
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Place the documents in sequences of 2048 tokens."""
+    """Place the documents in sequences of 2048 tokens: a row for each piece of a document.
+
+    A null text is an end token alone, and repeated rows are packed as often as they occur. An empty table
+    gives an empty result.
+    """
     return packing.pack_documents(docs, default_tokenizer(), capacity=2048)
 
 
