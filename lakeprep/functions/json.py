@@ -20,8 +20,8 @@ def is_json(text: Column | str) -> Column:
     ``try_parse_json`` stops after the first value and ignores what follows, so
     the text is also parsed inside brackets, where trailing content turns into
     a second element or a syntax error, and inside braces, where a bracket in it
-    can't close the value early. An object that repeats a key is not accepted,
-    because its value would be unclear. Null text gives null.
+    can't close the value early. An object may repeat a key: the last value counts
+    (see ``lakeprep.session.ensure_settings``). Null text gives null.
     """
     text = _col(text)
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))

@@ -64,7 +64,7 @@ def event_time(c: Column | str) -> Column:
 def iso_utc_text(ts: Column | str) -> Column:
     """``YYYY-MM-DDTHH:MM:SS.ffffff`` in UTC, without the fraction when it is zero.
 
-    Needs a UTC session time zone (see ``lakeprep.session.ensure_utc``).
+    Needs a UTC session time zone (see ``lakeprep.session.ensure_settings``).
     """
     ts = _col(ts)
     base = F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss")
@@ -72,3 +72,10 @@ def iso_utc_text(ts: Column | str) -> Column:
     return F.when(micros == "000000", base).otherwise(
         F.concat(base, F.lit("."), micros)
     )
+
+
+def event_time_sql(column: str) -> str:
+    """``event_time`` as an expression of DuckDB SQL, for reference queries."""
+    text = f"trim({column}, ' ')"
+    shape = r"[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?"
+    return f"CASE WHEN regexp_full_match({text}, '{shape}') THEN TRY_CAST({text} AS TIMESTAMPTZ) AT TIME ZONE 'UTC' END"

@@ -9,7 +9,7 @@ from lakeprep.functions.text import cents
 from lakeprep.functions.time import event_time
 from lakeprep.operators import clean
 from lakeprep.operators.columns import event_date_partitions
-from lakeprep.session import ensure_utc, work_path
+from lakeprep.session import ensure_settings, work_path
 from lakeprep.sinks.lake import write_partitioned
 from lakeprep.sources import landing
 from lakeprep.sources.tables import read_table
@@ -26,7 +26,7 @@ def landed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def webhook_body_unnest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed transaction records of every landed JSON body."""
-    ensure_utc(spark)
+    ensure_settings(spark)
     return landing.webhook_records(landed_files(spark, tables_dir))
 
 
@@ -64,7 +64,7 @@ def csv_feed_to_processed(
     write and the processed write read the same parse. Resent files repeat
     records; the per-id rule collapses them. Returns the rows written.
     """
-    ensure_utc(spark)
+    ensure_settings(spark)
     target = target or work_path(spark, "processed_feed")
     quarantine = quarantine or work_path(spark, "feed_quarantine")
     parsed_path = work_path(spark, "feed_parsed")

@@ -22,7 +22,7 @@ from lakeprep.operators.columns import (
     date_partitions,
     event_date_partitions as _event_dates,
 )
-from lakeprep.session import ensure_utc, run_clock, scratch_folder, work_path
+from lakeprep.session import ensure_settings, run_clock, scratch_folder, work_path
 from lakeprep.sinks.lake import catalog_register, day_number, write_partitioned
 from lakeprep.sources.tables import read_table
 
@@ -186,7 +186,7 @@ def run_batch(
     as delivered are stored too, so that later upserts can tell versions apart. When
     ``table`` is set the folder is registered under that name, new partitions included.
     """
-    ensure_utc(spark)
+    ensure_settings(spark)
     raw = raw_transactions(spark, tables_dir, with_file=True)
     keep_keys = partial(clean.clean_records, keep_raw_keys=True)
     return process(spark, raw, target, run_time or run_clock(), run_id, mode, table, cleaner=keep_keys)
@@ -219,7 +219,7 @@ def profiles_to_processed(
 ) -> DataFrame:
     """The batch job over the customer dimension: no id, no timestamp column, so
     no dedup or null-key drop and every row dated with the run's UTC date."""
-    ensure_utc(spark)
+    ensure_settings(spark)
     target = target or work_path(spark, "processed_profiles")
     raw = read_table(spark, tables_dir, "customer_profiles", with_file=True)
     run = process(spark, raw, target, run_time or run_clock(), run_id, mode, None)
@@ -353,5 +353,5 @@ def catalog_scan(spark: SparkSession, database: str, table: str) -> DataFrame:
 
     A missing table raises ``AnalysisException``; it never reads as empty.
     """
-    ensure_utc(spark)
+    ensure_settings(spark)
     return spark.table(f"{database}.{table}")

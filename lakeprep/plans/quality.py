@@ -9,7 +9,7 @@ from lakeprep.operators import quality
 from lakeprep.operators.clean import clean_records
 from lakeprep.operators.columns import event_date_partitions
 from lakeprep.plans.curated import CLEANED_TRANSACTIONS_SQL
-from lakeprep.session import ensure_utc, work_path
+from lakeprep.session import ensure_settings, work_path
 from lakeprep.sources.tables import read_table
 
 
@@ -23,7 +23,7 @@ def quality_validate(spark: SparkSession, tables_dir: str, root: str | None = No
     Both sets come out of one write, and the result is read back from it, so
     valid plus rejected rows are exactly the input.
     """
-    ensure_utc(spark)
+    ensure_settings(spark)
     root = root or work_path(spark, "quality")
     tagged = quality.tag(_cleaned(spark, tables_dir))
     quality.write_split(tagged, root)
@@ -48,7 +48,7 @@ def data_quality_check(
     per-day report is computed from the saved rows and written as Parquet
     partitioned by date. Returns the report read back.
     """
-    ensure_utc(spark)
+    ensure_settings(spark)
     root = root or work_path(spark, "quality_daily")
     report_path = report_path or work_path(spark, "quality_report")
     processed = _cleaned(spark, tables_dir).transform(event_date_partitions)

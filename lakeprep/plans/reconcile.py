@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lakeprep.functions.time import event_time
 from lakeprep.operators import quality
 from lakeprep.operators.clean import clean_records
-from lakeprep.session import ensure_utc, work_path
+from lakeprep.session import ensure_settings, work_path
 from lakeprep.sources.jdbc import range_predicate, split_ranges
 from lakeprep.sources.tables import read_table
 
@@ -81,7 +81,7 @@ def refund_sale_match(spark: SparkSession, tables_dir: str) -> DataFrame:
     time, so nothing is joined. A refund without a customer, product or time has no
     sale; its ``seq`` keeps such refunds apart, as they would otherwise meet in one task.
     """
-    ensure_utc(spark)
+    ensure_settings(spark)
     rows = (
         read_table(spark, tables_dir, "raw_transactions")
         .transform(clean_records)
@@ -117,7 +117,7 @@ def quarantine_repair(spark: SparkSession, tables_dir: str, root: str | None = N
     Valid and released rows are written to ``root/status=valid``, the others with the
     rules they still fail to ``root/status=quarantine``.
     """
-    ensure_utc(spark)
+    ensure_settings(spark)
     root = root or work_path(spark, "repaired")
     cleaned = read_table(spark, tables_dir, "raw_transactions").transform(clean_records)
     quality.write_split(quality.repair(cleaned), root)

@@ -10,7 +10,7 @@ from lakeprep.functions.time import event_time
 from lakeprep.operators import clean, curate, quality
 from lakeprep.operators.columns import event_date_partitions
 from lakeprep.operators.envelope import RECORD_COLUMNS, unnest_envelopes
-from lakeprep.session import ensure_utc, work_path
+from lakeprep.session import ensure_settings, work_path
 from lakeprep.sinks.lake import write_partitioned
 from lakeprep.sources import landing
 from lakeprep.sources.tables import read_table
@@ -26,7 +26,7 @@ def lake_refresh(spark: SparkSession, tables_dir: str, root: str | None = None)
     rows with their failed rules), ``malformed_csv``, ``invalid_json``, ``quality_report``
     and ``curated`` (by day). Returns the curated table read back.
     """
-    ensure_utc(spark)
+    ensure_settings(spark)
     root = root or work_path(spark, "lake")
     landed = read_table(spark, tables_dir, "landed_files")
     landing.invalid_json_files(landed).write.parquet(f"{root}/invalid_json")

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from lakeprep.functions.text import total_cents
 from lakeprep.operators import clean, merge
 from lakeprep.operators.columns import AUDIT_COLUMNS, SOURCE_FILE, audit_columns, event_date_partitions, with_source_file
-from lakeprep.session import ensure_utc, run_clock, work_path
+from lakeprep.session import ensure_settings, run_clock, work_path
 from lakeprep.sinks.lake import DATE_PARTS, catalog_register as _register, compact, write_partitioned
 from lakeprep.sources.tables import read_table
 
@@ -55,7 +55,7 @@ def parquet_partitioned_write(
 ) -> DataFrame:
     """Write cleaned, dated transactions as Snappy Parquet under
     ``year=/month=/day=`` folders and return what the folder holds."""
-    ensure_utc(spark)
+    ensure_settings(spark)
     path = path or work_path(spark, "processed")
     rows = cleaned_dated(read_table(spark, tables_dir, "raw_transactions"))
     write_partitioned(rows, path, mode=mode, max_records_per_file=rows_per_file)
@@ -64,7 +64,7 @@ def parquet_partitioned_write(
 
 def catalog_register(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Register the processed folder ``path`` as ``table``, picking up new partitions."""
-    ensure_utc(spark)
+    ensure_settings(spark)
     schema = spark.read.parquet(path).schema
     fields = [f for f in schema.fields if f.name not in DATE_PARTS] + [
         T.StructField(p, T.IntegerType()) for p in DATE_PARTS
@@ -129,7 +129,7 @@ def processed_upsert(spark: SparkSession, table_path: str, batch_raw: DataFrame,
     key and time, and audit columns if the table has them), then each id keeps
     only its latest version across table and batch. Returns the table after the merge.
     """
-    ensure_utc(spark)
+    ensure_settings(spark)
     merge.upsert_latest(spark, table_path, _recleaned(batch_raw, spark.read.parquet(table_path), run_id))
     return _public(spark.read.parquet(table_path))
 
@@ -145,7 +145,7 @@ def processed_backfill_days(
     """Recompute cleaned, dated rows from the whole raw table and replace the
     table's partitions dated ``start..end``; other partitions stay as they are.
     Returns the table's rows in the range afterwards."""
-    ensure_utc(spark)
+    ensure_settings(spark)
     raw = read_table(spark, tables_dir, "raw_transactions", with_file=True)
     recomputed = _recleaned(raw, spark.read.parquet(table_path), run_id)
     merge.backfill_days(spark, table_path, recomputed, start, end)
@@ -201,7 +201,7 @@ RAW_RECORD_SCHEMA = T.StructType(
 def read_raw_files(spark: SparkSession, root: str) -> DataFrame:
     """Raw transaction JSON-line files anywhere under ``root``, each row
     naming its file in ``_source_file`` (captured at the scan)."""
-    ensure_utc(spark)
+    ensure_settings(spark)
     df = spark.read.schema(RAW_RECORD_SCHEMA).option("recursiveFileLookup", "true").json(root)
     return df.withColumn(SOURCE_FILE, F.col("_metadata.file_path"))
 

@@ -1,4 +1,4 @@
-"""Session helpers shared by the jobs: UTC clock and a shared work folder."""
+"""Session helpers shared by the jobs: settings, UTC clock and a shared work folder."""
 
 from __future__ import annotations
 
@@ -13,10 +13,15 @@ from pyspark.sql import SparkSession
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
-def ensure_utc(spark: SparkSession) -> None:
-    """All times in the lake are UTC; render and parse them in UTC."""
-    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
-        spark.conf.set("spark.sql.session.timeZone", "UTC")
+#: All times in the lake are UTC. An object that repeats a JSON key has its last value, as most parsers read it.
+SETTINGS = {"spark.sql.session.timeZone": "UTC", "spark.sql.variant.allowDuplicateKeys": "true"}
+
+
+def ensure_settings(spark: SparkSession) -> None:
+    """Give the session the SQL settings that all jobs rely on."""
+    for key, value in SETTINGS.items():
+        if spark.conf.get(key, None) != value:
+            spark.conf.set(key, value)
 
 
 def run_clock() -> _dt.datetime:

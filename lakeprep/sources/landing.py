@@ -9,8 +9,6 @@ ever gathered with others on one machine.
 
 from __future__ import annotations
 
-import csv
-import io
 import re
 import sys
 from collections.abc import Iterator
@@ -29,7 +27,9 @@ CSV_COLUMNS = (
     "id", "timestamp", "type", "amount", "currency", "customer_id", "product_id", "region", "description",
 )
 _NUMBER = re.compile(r"[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?")
-_LINE_END = re.compile(r"\n")
+# A field in quotes, if the closing one ends the field; else all up to the next comma or line end.
+_FIELD = re.compile(r'"((?:[^"]++|"")*+)"(?=,|\r?\n|\r?\Z)|((?:[^,\r\n]++|\r(?!\n|\Z))*+)')
+_LINE_END = re.compile(r"\r?\n|\r?\Z")
 
 PARSED_CSV_SCHEMA = T.StructType(
     [T.StructField("file_path", T.StringType()), T.StructField("record_no", T.IntegerType())]
@@ -64,36 +64,28 @@ def invalid_json_files(landed: DataFrame) -> DataFrame:
     return json_files(landed).where(parse_strict("content").isNull()).select("file_path", "feed", "landed_at")
 
 
-def split_records(text: str) -> list[str]:
-    """Split CSV text into records at line ends outside double quotes.
+def csv_records(text: str) -> Iterator[tuple[str, list[str]]]:
+    """The records of a CSV text, each as written and as its fields.
 
-    A line end inside a quoted field belongs to the record. A carriage return
-    before a line end is dropped; a trailing line without a final newline is
-    a record too.
+    Lines end in LF or CRLF. A double quote opens a quoted field only as its first character
+    and if another one closes it right before a comma or line end; such a field may hold
+    commas and line ends. Any other quote, and a lone carriage return, is part of the text,
+    so a stray one can't join records.
     """
-    records: list[str] = []
-    pending: list[str] = []
-    quotes = 0
-    start = 0
-    for m in _LINE_END.finditer(text):
-        piece = text[start:m.start()]
-        start = m.end()
-        pending.append(piece)
-        quotes += piece.count('"')
-        if quotes % 2 == 0:
-            rec = "\n".join(pending)
-            records.append(rec[:-1] if rec.endswith("\r") else rec)
-            pending, quotes = [], 0
-    tail = text[start:]
-    if pending or tail:
-        pending.append(tail)
-        rec = "\n".join(pending)
-        records.append(rec[:-1] if rec.endswith("\r") else rec)
-    return records
-
-
-def _fields(record: str) -> list[str]:
-    return next(csv.reader(io.StringIO(record, newline="")), [])
+    at = start = 0
+    fields: list[str] = []
+    while True:
+        field = _FIELD.match(text, at)
+        fields.append(field[2] if field[1] is None else field[1].replace('""', '"'))
+        at = field.end()
+        if text.startswith(",", at):
+            at += 1
+            continue
+        yield text[start:at], fields
+        at = start = _LINE_END.match(text, at).end()
+        fields = []
+        if at == len(text):
+            return
 
 
 def parse_csv_file(path: str, content: str) -> list[tuple]:
@@ -106,15 +98,14 @@ def parse_csv_file(path: str, content: str) -> list[tuple]:
     """
     if content.startswith("\ufeff"):
         content = content[1:]
-    records = [r for r in split_records(content) if r.strip() != ""]
+    records = [(raw, fields) for raw, fields in csv_records(content) if raw.strip()]
     if not records:
         return []
-    header = [h.strip() for h in _fields(records[0])]
+    header = [h.strip() for h in records[0][1]]
     where = {name: i for i, name in enumerate(header)}
     out = []
     blank = (None,) * len(CSV_COLUMNS)
-    for n, rec in enumerate(records[1:], start=1):
-        fields = _fields(rec)
+    for n, (rec, fields) in enumerate(records[1:], start=1):
         if len(fields) != len(header):
             out.append((path, n, *blank, rec))
             continue

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeprep.operators.columns import with_source_file
-from lakeprep.session import ensure_utc, table_path
+from lakeprep.session import ensure_settings, table_path
 
 
 def read_table(
@@ -19,6 +19,6 @@ def read_table(
     With ``with_file`` the row's input file is captured at the scan as
     ``_source_file``, so it survives later shuffles.
     """
-    ensure_utc(spark)
+    ensure_settings(spark)
     df = spark.read.parquet(table_path(tables_dir, name))
     return with_source_file(df) if with_file else df
