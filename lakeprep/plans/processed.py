@@ -8,6 +8,7 @@ customer dimension) from that folder.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -120,6 +121,7 @@ def process(
     table: str | None = None,
     read_obs: Observation | None = None,
     cleaner=clean.clean_records,
+    searched: Sequence[str] = (),
 ) -> BatchRun:
     """Clean, audit, date and write ``raw`` as partitioned Parquet in one action.
 
@@ -140,7 +142,7 @@ def process(
         .transform(lambda d: date_partitions(d, run_time))
         .observe(written_obs, F.count(F.lit(1)).alias("n"), F.min(day).alias("first"), F.max(day).alias("last"))
     )
-    write_partitioned(out, target, mode=mode)
+    write_partitioned(out, target, mode=mode, searched=searched)
     if table:
         catalog_register(spark, table, target, out.schema)
     return BatchRun(
@@ -178,6 +180,7 @@ def run_batch(
     run_id: str = "local",
     mode: str = "append",
     table: str | None = None,
+    searched: Sequence[str] = (),
 ) -> BatchRun:
     """The batch job: read the whole raw table, clean, audit, date, write, count.
 
@@ -185,11 +188,12 @@ def run_batch(
     in the default partition) and observes rows read and written. The key and time
     as delivered are stored too, so that later upserts can tell versions apart. When
     ``table`` is set the folder is registered under that name, new partitions included.
+    Name columns as ``searched`` if single values of them are looked up later.
     """
     ensure_settings(spark)
     raw = raw_transactions(spark, tables_dir, with_file=True)
     keep_keys = partial(clean.clean_records, keep_raw_keys=True)
-    return process(spark, raw, target, run_time or run_clock(), run_id, mode, table, cleaner=keep_keys)
+    return process(spark, raw, target, run_time or run_clock(), run_id, mode, table, cleaner=keep_keys, searched=searched)
 
 
 def raw_to_processed(

@@ -22,6 +22,7 @@ def write_partitioned(
     dynamic: bool = False,
     compression: str = "snappy",
     max_records_per_file: int | None = None,
+    searched: Sequence[str] = (),
 ) -> None:
     """Write Parquet partitioned by ``parts`` (default year/month/day).
 
@@ -29,7 +30,8 @@ def write_partitioned(
     few folders instead of every task writing every day; adaptive execution
     splits an oversized day into several tasks. Null partition values go to
     the default partition folder. With ``dynamic`` an overwrite replaces only
-    the partitions present in ``df``.
+    the partitions present in ``df``. Columns in ``searched`` get a Bloom filter in
+    every file, sized by their values, so that a search for one skips files without it.
     """
     writer = (
         df.hint("rebalance", *parts)
@@ -41,6 +43,10 @@ def write_partitioned(
         writer = writer.option("partitionOverwriteMode", "dynamic")
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", int(max_records_per_file))
+    if searched:
+        writer = writer.option("parquet.bloom.filter.adaptive.enabled", "true")
+    for column in searched:
+        writer = writer.option(f"parquet.bloom.filter.enabled#{column}", "true")
     writer.parquet(path)
 
 
