@@ -57,9 +57,10 @@ def decode_ids(by_rank: bytes, control: bytes, data: bytes, n: int) -> np.ndarra
     width = _WIDTHS[np.frombuffer(control, np.uint8)].reshape(-1)[:n]
     at = np.cumsum(width) - width
     padded = np.frombuffer(data + b"\0\0\0", np.uint8)
-    ranks = np.zeros(n, np.uint32)
-    for k in range(int(width.max(initial=0))):
-        ranks |= np.where(width > k, padded[at + k], 0).astype(np.uint32) << np.uint32(8 * k)
+    ranks = padded[at].astype(np.uint32)
+    for k in range(1, int(width.max(initial=0))):
+        longer = np.flatnonzero(width > k)
+        ranks[longer] |= padded[at[longer] + k].astype(np.uint32) << np.uint32(8 * k)
     return np.frombuffer(by_rank, "<u4")[ranks]
 
 

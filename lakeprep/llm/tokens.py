@@ -76,7 +76,7 @@ class Encoder:
         known, stems, others = self.known, {}, []
         for word in words:
             stem = word.rstrip(punctuation)
-            if stem.isalpha() and max(stem) <= _LAST_LETTER:
+            if stem.isalpha() and (stem.isascii() or max(stem) <= _LAST_LETTER):
                 stems[word] = stem
             else:
                 others.append(word)
