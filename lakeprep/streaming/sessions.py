@@ -26,7 +26,8 @@ GAP_MINUTES = 30
 def session_events(events: DataFrame) -> DataFrame:
     """Distinct ``user_id, event_id, ts, purchase``; events without a user or time are left out."""
     purchase = F.col("event_type").eqNullSafe("purchase").alias("purchase")
-    return events.where("user_id IS NOT NULL AND ts IS NOT NULL").select("user_id", "event_id", "ts", purchase).distinct()
+    time = F.col("ts").cast("timestamp").alias("ts")
+    return events.where("user_id IS NOT NULL AND ts IS NOT NULL").select("user_id", "event_id", time, purchase).distinct()
 
 
 def find_sessions(events: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
