@@ -15,7 +15,9 @@ most of the page's unlinked text: wrappers are often named after what they also
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
+from itertools import chain
 from math import e, log
 
 import pandas as pd
@@ -24,7 +26,7 @@ from pyspark.sql import functions as F
 
 from lakeprep.llm.tasks import ship_code
 
-_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^"'>]|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""", re.S)
+_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^"'>]++|"[^"]*+"|'[^']*+')*+)>|<[!?][^>]*>""", re.S)
 _NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _PARTS = re.compile(r"[a-z]+")
 
@@ -59,9 +61,9 @@ class _Element:
         self.density = self.sum = 0.0
 
 
-def _left_out(tag: str, open_: list[tuple[str, int]]) -> bool:
+def _left_out(tag: str, opened: Counter[str]) -> bool:
     if tag == "header":  # the site's, not the article's
-        return all(x not in ("article", "main") for x, _ in open_)
+        return not opened["article"] and not opened["main"]
     return tag in LEFT_OUT
 
 
@@ -81,56 +83,61 @@ def _read(html: str) -> tuple[list[_Element], list[tuple[int, int, str, bool]]]:
     elements = [_Element("body", -1)]
     texts: list[tuple[int, int, str, bool]] = []
     open_: list[tuple[str, int]] = []  # tag and element; -1 below an element that is left out
-    at = block = in_link = 0
-    lower = ""
-    place = 0
+    opened: Counter[str] = Counter()  # the same by tag, so that a broken page needs no search through all of them
+    blocks: list[int] = []  # places in open_ of elements that aren't within a line
+    at = block = place = 0
 
     def add(text: str) -> None:
         if place >= 0 and text:
             text = unescape(text) if "&" in text else text
-            texts.append((place, block, text, in_link > 0 and all(x != "h1" for x, _ in open_)))
+            texts.append((place, block, text, opened["a"] > 0 and not opened["h1"]))
             n = len(text.strip())
             elements[place].chars += n
-            if in_link:
+            if opened["a"]:
                 elements[place].link_chars += n
 
     def close(size: int) -> None:
-        nonlocal place, in_link
+        nonlocal place
         for tag, _ in open_[size:]:
-            in_link -= tag == "a"
+            opened[tag] -= 1
         del open_[size:]
+        while blocks and blocks[-1] >= size:
+            blocks.pop()
         place = open_[-1][1] if open_ else 0
 
-    while match := _TAG.search(html, at):
+    def start(tag: str) -> None:
+        if tag not in INLINE:
+            blocks.append(len(open_))
+        open_.append((tag, place))
+        opened[tag] += 1
+
+    # No tag ends later, so an open quote isn't searched for its end again and again.
+    last = html.rfind(">") + 1
+    while match := _TAG.search(html, at, last):
         add(html[at : match.start()])
         at = match.end()
         tag = match[2]
         if tag is None:
+            if match[0].startswith("<!--") and not match[0].endswith("-->"):
+                at = len(html)
             continue
         tag = tag.lower()
         if match[1]:
-            for i in range(len(open_) - 1, -1, -1):
-                if open_[i][0] == tag:
-                    close(i)
-                    break
+            if opened[tag]:
+                close(next(i for i in range(len(open_) - 1, -1, -1) if open_[i][0] == tag))
             block += tag not in INLINE
             continue
         if tag in RAW:
-            lower = lower or html.lower()
-            end = lower.find(f"</{tag}", at)
-            at = len(html) if end < 0 else end
-            open_.append((tag, -1))
+            end = re.compile(f"</{tag}", re.I | re.A).search(html, at)
+            at = end.start() if end else len(html)
             place = -1
+            start(tag)
             continue
         if tag not in INLINE:
             block += 1
-            for i in range(len(open_) - 1, -1, -1):
-                other = open_[i][0]
-                if other == "p" or (other == tag and tag in ENDS_ALIKE):
-                    close(i)
-                    break
-                if other not in INLINE:
-                    break
+            around = open_[blocks[-1]][0] if blocks else ""
+            if around == "p" or (around == tag and tag in ENDS_ALIKE):
+                close(blocks[-1])
         if place >= 0:
             elements[place].tags += 1
             elements[place].link_tags += tag == "a"
@@ -140,14 +147,13 @@ def _read(html: str) -> tuple[list[_Element], list[tuple[int, int, str, bool]]]:
             continue
         if tag in ("html", "body"):
             continue
-        if place >= 0 and not _left_out(tag, open_):
+        if place >= 0 and not _left_out(tag, opened):
             elements.append(_Element(tag, place, _listed_names(match[3])))
             place = len(elements) - 1
         else:
             place = -1
-        open_.append((tag, place))
-        in_link += tag == "a"
-    add(html[at:])
+        start(tag)
+    add(html[at:].partition("<!--")[0])
     return elements, texts
 
 
@@ -208,10 +214,10 @@ def _around(elements: list[_Element], way: list[int]) -> int:
     """The element that holds the whole article, of those on the way up from its densest part."""
     named = [i for i in way if elements[i].tag in ("article", "main")]
     if named:
-        whole = named[0]
+        whole, on_way = named[0], set(way)
         for i in named[1:]:
-            others = (k for k in range(i + 1, elements[i].last + 1) if not whole <= k <= elements[whole].last)
-            if any(elements[k].tag == "article" and k not in way for k in others):
+            others = chain(range(i + 1, whole), range(elements[whole].last + 1, elements[i].last + 1))
+            if any(elements[k].tag == "article" and k not in on_way for k in others):
                 break
             whole = i
         return whole
@@ -235,14 +241,12 @@ def main_text(html: str | None) -> str:
     while elements[way[-1]].parent > 0:
         way.append(elements[way[-1]].parent)
     threshold = min(elements[i].density for i in way)
-    inside = [(best, elements[best].last)]
+    inside = set(range(best, elements[best].last + 1))
     if best:
-        above = {elements[i].parent for i in way}
-        inside += [
-            (i, own.last)
-            for i, own in enumerate(elements)
-            if own.parent in above and i not in way and own.tag not in INLINE and own.density >= threshold
-        ]
+        above, on_way = {elements[i].parent for i in way}, set(way)
+        for i, own in enumerate(elements):
+            if own.parent in above and i not in on_way and own.tag not in INLINE and own.density >= threshold:
+                inside.update(range(i, own.last + 1))
     whole = _around(elements, way)
     blocks: dict[int, list[str]] = {}
     nearby: dict[int, int] = {}  # unlinked less linked characters of the other blocks around the densest part
@@ -253,7 +257,7 @@ def main_text(html: str | None) -> str:
         if place in dropped:
             continue
         around = whole <= place <= elements[whole].last and nearby[block] >= 0
-        if around or any(a <= place <= b for a, b in inside):
+        if around or place in inside:
             blocks.setdefault(block, []).append(text)
     lines = (" ".join("".join(parts).split()) for parts in blocks.values())
     return "\n".join(line for line in lines if line)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import time
 import zlib
 
 import numpy as np
@@ -352,3 +353,13 @@ def test_words_are_encoded_as_in_their_texts():
     texts += [t for t in stored["text"].to_pylist() if t]
     found = [ids.tolist() for ids in Encoder(path).encode(texts)]
     assert found == [library.encode(t, add_special_tokens=False).ids for t in texts]
+
+
+@pytest.mark.parametrize("part", ["<b>x", "<div>x", "<article>x", '<a href="', "<a>x</b>", "<p>x<hr>"])
+def test_broken_pages_take_linear_time(part):
+    def seconds(times: int) -> float:
+        start = time.process_time()
+        main_text.main_text(part * times)
+        return time.process_time() - start
+
+    assert seconds(80_000) < 40 * (seconds(8_000) + 0.01)
