@@ -120,7 +120,7 @@ def processed_to_curated(
         read_table(spark, tables_dir, "product_catalog"),
     )
     daily = curate.segment_category_daily(enriched)
-    replace_days(daily, target)
+    replace_days(daily, target, reads_table=False)
     return spark.read.parquet(target).select(
         F.col("year").cast("int"), F.col("month").cast("int"), F.col("day").cast("int"),
         "segment", "category", "txn_count", "refund_count", "net_amount", "customers",

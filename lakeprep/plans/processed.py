@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeprep.functions.time import event_time
+from lakeprep.functions.time import event_time, event_time_sql
 from lakeprep.operators import clean
 from lakeprep.operators.columns import (
     audit_columns as _audit,
@@ -230,35 +230,40 @@ def profiles_to_processed(
     return this_run(spark, run)
 
 
-_LENGTH_TYPES = (T.StringType,)
-
-
 def column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per raw column: rows, nulls, exact distinct values, text lengths."""
+    """One row per raw column: rows, nulls, exact distinct values, text lengths.
+
+    Rows are counted per column and value first, so that one narrow shuffle serves
+    the distinct values of all columns.
+    """
     raw = raw_transactions(spark, tables_dir)
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    for f in raw.schema.fields:
-        c = F.col(f.name)
-        aggs.append(F.count_if(c.isNull()).alias(f"n_{f.name}"))
-        aggs.append(F.count_distinct(c).alias(f"d_{f.name}"))
-        if isinstance(f.dataType, _LENGTH_TYPES):
-            aggs.append(F.min(F.char_length(c)).alias(f"lo_{f.name}"))
-            aggs.append(F.max(F.char_length(c)).alias(f"hi_{f.name}"))
-    stats = raw.agg(*aggs)
-    rows = []
-    for f in raw.schema.fields:
-        text = isinstance(f.dataType, _LENGTH_TYPES)
-        rows.append(
-            F.struct(
-                F.lit(f.name).alias("column_name"),
-                F.col("__rows").cast("bigint").alias("rows"),
-                F.col(f"n_{f.name}").cast("bigint").alias("nulls"),
-                F.col(f"d_{f.name}").cast("bigint").alias("distinct_values"),
-                (F.col(f"lo_{f.name}") if text else F.lit(None)).cast("int").alias("min_length"),
-                (F.col(f"hi_{f.name}") if text else F.lit(None)).cast("int").alias("max_length"),
-            )
+    types = {f.name: f.dataType for f in raw.schema.fields}
+    # Adding zero turns -0.0 into 0.0, which are equal but not written alike.
+    texts = [(F.col(c) + F.lit(0.0) if t == T.DoubleType() else F.col(c)).cast("string").alias(c) for c, t in types.items()]
+    values = raw.select(*texts).unpivot([], raw.columns, "column_name", "value")
+    length = F.char_length("value")
+    stats = (
+        values.groupBy("column_name", "value")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("column_name")
+        .agg(
+            F.sum("n").alias("rows"),
+            F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("nulls"),
+            F.count("value").alias("distinct_values"),
+            F.min(length).alias("shortest"),
+            F.max(length).alias("longest"),
         )
-    return stats.select(F.inline(F.array(*rows)))
+    )
+    # An empty table has columns too.
+    columns = spark.createDataFrame(
+        [(c, t == T.StringType()) for c, t in types.items()], "column_name string, is_text boolean"
+    )
+    return columns.join(stats, "column_name", "left").select(
+        "column_name",
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("rows", "nulls", "distinct_values")],
+        F.when(F.col("is_text"), F.col("shortest")).alias("min_length"),
+        F.when(F.col("is_text"), F.col("longest")).alias("max_length"),
+    )
 
 
 def transaction_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -359,3 +364,50 @@ def catalog_scan(spark: SparkSession, database: str, table: str) -> DataFrame:
     """
     ensure_settings(spark)
     return spark.table(f"{database}.{table}")
+
+
+# Reference SQL (DuckDB dialect) over the tables as views, stating what each job of the same name returns.
+
+DEDUP_COMPOSITE_KEY_SQL = """
+SELECT * FROM raw_transactions
+QUALIFY row_number() OVER (PARTITION BY id, "timestamp" ORDER BY seq DESC) = 1
+"""
+
+EVENT_TIME_TYPING_SQL = f"""
+SELECT seq, "timestamp", {event_time_sql('"timestamp"')} AS event_time FROM raw_transactions
+"""
+
+COLUMN_PROFILE_SQL = """
+WITH texts AS (SELECT CAST(COLUMNS(*) AS VARCHAR) FROM raw_transactions),
+longer AS (SELECT * FROM texts UNPIVOT INCLUDE NULLS (v FOR column_name IN (COLUMNS(*))))
+SELECT column_name, count(*) AS rows, count(*) - count(v) AS nulls, count(DISTINCT v) AS distinct_values,
+  min(CASE WHEN column_name NOT IN ('amount', 'seq') THEN length(v) END) AS min_length,
+  max(CASE WHEN column_name NOT IN ('amount', 'seq') THEN length(v) END) AS max_length
+FROM longer GROUP BY column_name
+"""
+
+TRANSACTION_VERSIONS_SQL = f"""
+SELECT id, count(*) AS versions, min("timestamp") AS first_timestamp, max("timestamp") AS last_timestamp,
+  list(amount ORDER BY "timestamp" ASC NULLS FIRST, seq ASC) AS amounts
+FROM ({DEDUP_COMPOSITE_KEY_SQL}) WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1
+"""
+
+REPLAY_REPORT_SQL = """
+WITH firsts AS (SELECT id, "timestamp", min(seq) AS first_seq FROM raw_transactions GROUP BY ALL)
+SELECT source, TRY_CAST(substr(ingestion_time, 1, 10) AS DATE) AS ingest_date, count(*) AS rows,
+  count(*) - count(DISTINCT seq) AS double_reads,
+  count(DISTINCT CASE WHEN seq > first_seq THEN seq END) AS redeliveries,
+  count(DISTINCT id) AS distinct_ids
+FROM raw_transactions LEFT JOIN firsts USING (id, "timestamp") GROUP BY ALL
+"""
+
+LATE_ARRIVAL_REPORT_SQL = f"""
+WITH lags AS (
+  SELECT source, (epoch_us(CAST(ingestion_time AS TIMESTAMP)) - epoch_us({event_time_sql('"timestamp"')})) / 3.6e9 AS lag
+  FROM (SELECT DISTINCT ON (seq) * FROM raw_transactions)
+)
+SELECT source, CASE WHEN lag IS NULL THEN 'untimed' WHEN lag < 0 THEN 'negative' WHEN lag < 1 THEN 'under_1h'
+    WHEN lag < 24 THEN '1h_24h' WHEN lag < 168 THEN '1d_7d' ELSE 'over_7d' END AS band,
+  count(*) AS rows, max(lag) AS max_lag_hours
+FROM lags GROUP BY ALL
+"""

@@ -56,30 +56,37 @@ def day_number() -> Column:
     return F.coalesce(year * 10000 + month * 100 + day, F.lit(0))
 
 
-def _days(df: DataFrame) -> set[tuple]:
-    # One row for each calendar day, so the set fits on the driver.
-    return {tuple(row) for row in df.select(*DATE_PARTS).distinct().collect()}
+def _files_by_day(spark: SparkSession, schema: T.StructType, path: str, in_scope: Column | None) -> dict[tuple, str]:
+    """A file name for each day that holds rows; one row for each calendar day, so it fits on the driver."""
+    held = spark.read.schema(schema).parquet(path)
+    held = held if in_scope is None else held.where(in_scope)
+    files = held.groupBy(*DATE_PARTS).agg(F.max("_metadata.file_name").alias("file"))
+    return {tuple(row[p] for p in DATE_PARTS): row["file"] for row in files.collect()}
 
 
-def replace_days(rows: DataFrame, path: str, in_scope: Column | None = None) -> None:
+def replace_days(rows: DataFrame, path: str, in_scope: Column | None = None, reads_table: bool = True) -> None:
     """Make ``rows`` all that the table at ``path`` holds of the days in scope (by default, of all days).
 
     ``in_scope`` is a predicate on the partition columns that holds for every day
-    of ``rows``. These may be read from the table itself: they are saved in the
-    work folder first, because Spark cannot overwrite a folder it is reading. A
-    dynamic partition overwrite then swaps them in. It leaves days without new rows
-    alone, so those in scope are overwritten with a file that has no rows. All
-    other partitions keep their files.
+    of ``rows``. If these may be read from the table itself (``reads_table``), they are
+    saved in the work folder first, because Spark cannot overwrite a folder it is
+    reading. A dynamic partition overwrite then swaps them in. It leaves days without
+    new rows alone, so those in scope, which still have their old files, are
+    overwritten with a file that has no rows. All other partitions keep their files.
     """
     spark, schema = rows.sparkSession, rows.schema
-    with scratch_folder(spark, "replaced_days") as saved:
-        write_partitioned(rows, saved)
-        rows = spark.read.schema(schema).parquet(saved)
+    # Makes the folder if it is new.
+    spark.createDataFrame([], schema).write.mode("append").partitionBy(*DATE_PARTS).parquet(path)
+    before = _files_by_day(spark, schema, path, in_scope)
+    if reads_table:
+        with scratch_folder(spark, "replaced_days") as saved:
+            write_partitioned(rows, saved)
+            write_partitioned(spark.read.schema(schema).parquet(saved), path, mode="overwrite", dynamic=True)
+    else:
         write_partitioned(rows, path, mode="overwrite", dynamic=True)
-        held = spark.read.schema(schema).parquet(path)
-        emptied = _days(held if in_scope is None else held.where(in_scope)) - _days(rows)
+    after = _files_by_day(spark, schema, path, in_scope) if before else {}
     nothing = spark.createDataFrame([], T.StructType([f for f in schema if f.name not in DATE_PARTS]))
-    for day in emptied:
+    for day in [day for day, file in after.items() if before.get(day) == file]:
         names = ["__HIVE_DEFAULT_PARTITION__" if value is None else value for value in day]
         folder = "/".join(f"{part}={name}" for part, name in zip(DATE_PARTS, names, strict=True))
         nothing.coalesce(1).write.mode("overwrite").parquet(f"{path}/{folder}")

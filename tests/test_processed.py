@@ -7,7 +7,9 @@ import datetime as dt
 import tempfile
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from lakeprep.operators import clean, quality
@@ -104,6 +106,80 @@ def test_quality_jobs_match_sql(spark, request, which, job, sql):
     assert_same(job(spark, tables_dir), tables_dir, sql)
 
 
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+@pytest.mark.parametrize(
+    "job,sql",
+    [
+        (processed.dedup_composite_key, processed.DEDUP_COMPOSITE_KEY_SQL),
+        (processed.event_time_typing, processed.EVENT_TIME_TYPING_SQL),
+        (processed.column_profile, processed.COLUMN_PROFILE_SQL),
+        (processed.transaction_versions, processed.TRANSACTION_VERSIONS_SQL),
+        (processed.replay_report, processed.REPLAY_REPORT_SQL),
+        (processed.late_arrival_report, processed.LATE_ARRIVAL_REPORT_SQL),
+    ],
+    ids=lambda x: getattr(x, "__name__", "sql"),
+)
+def test_reports_on_raw_rows_match_sql(spark, request, which, job, sql):
+    tables_dir = request.getfixturevalue(which)
+    assert_same(job(spark, tables_dir), tables_dir, sql)
+
+
+def test_profile_of_columns_without_values(spark, tmp_path):
+    rows = [{"amount": 0.0, "id": "é"}, {"amount": -0.0, "id": ""}]
+    for n in (0, 2):
+        spark.createDataFrame(rows[:n], RAW_RECORD_SCHEMA).write.parquet(f"{tmp_path}/{n}/raw_transactions.parquet")
+        found = {r[0]: tuple(r)[1:] for r in processed.column_profile(spark, f"{tmp_path}/{n}").collect()}
+        assert len(found) == len(RAW_RECORD_SCHEMA.fields)
+        assert found["region"] == (n, n, 0, None, None)
+    assert (found["amount"], found["id"]) == ((2, 0, 1, None, None), (2, 0, 2, 0, 1))
+
+
+RUN_TIME = dt.datetime(2024, 5, 6, 23, 30, tzinfo=dt.timezone.utc)
+
+
+def test_audit_columns_are_added_to_every_row(spark, odd):
+    raw_rows = processed.raw_transactions(spark, odd)
+    got = processed.audit_columns(spark, odd, RUN_TIME, "run 7")
+    assert got.columns == [*raw_rows.columns, "_processed_at", "_source_file", "_job_run_id"]
+    assert _bag(got.select(raw_rows.columns)) == _bag(raw_rows)
+    stamps = got.select(F.unix_seconds("_processed_at"), "_job_run_id", F.col("_source_file").contains("raw_transactions"))
+    assert set(_bag(stamps)) == {(int(RUN_TIME.timestamp()), "run 7", True)}
+
+
+def test_profiles_are_dated_with_the_run_and_trimmed(spark, odd, tmp_path):
+    profiles = spark.read.parquet(f"{odd}/customer_profiles.parquet")
+    dated = processed.processing_date_partitions(spark, odd, RUN_TIME)
+    assert _bag(dated) == Counter(tuple(r) + (2024, 5, 6) for r in profiles.collect())
+    written = processed.profiles_to_processed(spark, odd, str(tmp_path / "profiles"), RUN_TIME, "run 7")
+    trimmed = Counter(tuple(v.strip(" ") if isinstance(v, str) else v for v in r) for r in profiles.collect())
+    assert _bag(written.select(profiles.columns)) == trimmed
+    assert set(_bag(written.select("year", "month", "day", "_job_run_id"))) == {(2024, 5, 6, "run 7")}
+    assert (tmp_path / "profiles" / "year=2024" / "month=5" / "day=6").is_dir()
+
+
+def test_compaction_sorts_rows_into_few_files(spark, sf001, tmp_path):
+    source, target = str(tmp_path / "many"), str(tmp_path / "few")
+    rows = processed.raw_transactions(spark, sf001).select("id", "seq", F.lit(2024).alias("year"), F.lit(1).alias("month"))
+    rows = rows.withColumn("day", (F.col("seq") % 3 + 1).cast("int")).repartition(9)
+    rows.write.partitionBy("year", "month", "day").parquet(source)
+    before = {p: p.stat().st_mtime_ns for p in (tmp_path / "many").rglob("*.parquet")}
+    assert _bag(tables.curated_compact(spark, source, target, rows_per_file=100).select(rows.columns)) == _bag(rows)
+    assert before == {p: p.stat().st_mtime_ns for p in (tmp_path / "many").rglob("*.parquet")}
+    for day, n in rows.groupBy("day").count().collect():
+        files = [pq.read_table(p, partitioning=None)["seq"].to_pylist() for p in (tmp_path / "few").glob(f"*/*/day={day}/*.parquet")]
+        assert len(files) == -(-n // 100)
+        ranges = sorted(files)
+        assert all(len(f) <= 100 and f == sorted(f) for f in files)
+        assert all(a[-1] <= b[0] for a, b in zip(ranges, ranges[1:]))
+
+
+def test_a_missing_catalog_table_is_an_error(spark, tmp_path):
+    spark.range(3).write.mode("overwrite").option("path", str(tmp_path / "t")).saveAsTable("default.three_rows")
+    assert processed.catalog_scan(spark, "default", "three_rows").count() == 3
+    with pytest.raises(AnalysisException):
+        processed.catalog_scan(spark, "default", "no_such_table").count()
+
+
 def test_valid_plus_rejected_equals_input(spark, odd):
     cleaned = tables.cleaned_dated(processed.raw_transactions(spark, odd))
     root = tempfile.mkdtemp(prefix="lakeprep-split-")

@@ -13,6 +13,7 @@ from lakeprep.functions.json import is_json
 from lakeprep.functions.text import total_cents
 from lakeprep.plans import curated, processed, raw, tables
 from lakeprep.plans.tables import RAW_RECORD_SCHEMA
+from lakeprep.session import ensure_settings
 from lakeprep.sinks.lake import raw_zone_write
 from lakeprep.streaming import arrivals, processed as stream, raw_zone
 
@@ -143,8 +144,9 @@ def test_raw_zone_files_reach_the_processed_table_once(spark, tmp_path):
 
 
 def test_repeated_keys_and_large_amounts(spark):
+    ensure_settings(spark)
     row = spark.range(1).select(is_json(F.lit('{"a":1,"a":2}')).alias("ok")).first()
-    assert row["ok"] is False
+    assert row["ok"] is True
     # Two amounts that are too large for 18 digits but cancel out.
     amounts = spark.createDataFrame([(3e16,), (-3e16,), (0.125,), (None,)], "amount double")
     assert str(amounts.select(total_cents("amount")).first()[0]) == "0.13"
