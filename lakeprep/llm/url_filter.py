@@ -4,6 +4,10 @@ A fixed rule names a host and the start of a path. Urls that no fixed rule fits
 are judged by association rules: FP-growth finds combinations of url tokens that
 go with a verdict among the urls that fixed rules have judged. The rules are looked
 up by their tokens in an inverted index.
+
+FP-growth lists every combination of tokens that occur together, which doubles with
+each part that the paths of a large site share. Tokens that always or nearly always
+occur together are therefore one item, which a url has if it holds any of them.
 """
 
 from __future__ import annotations
@@ -20,6 +24,9 @@ from lakeprep.session import shared_root
 ALLOW, BLOCK = "allow", "block"
 SUPPORT = 0.002
 CONFIDENCE = 0.8
+#: Tokens are one item if they agree in all marks of a band: always if they occur in the same urls,
+#: with a probability of 0.99 if they share 98 % of them, and of 0.0001 if they share half.
+BANDS, MARKS = 4, 16
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -48,54 +55,91 @@ def url_tokens(host: Column, path: Column) -> Column:
     return F.array_sort(F.array_distinct(F.filter(F.concat(labels, parts), lambda x: ~x.endswith(":"))))
 
 
+def token_items(judged: DataFrame, support: float) -> DataFrame:
+    """``token, item`` for each token in at least a share of ``support`` of the rows of ``tokens``.
+
+    An item is named by one of its tokens. Each mark of a token is the smallest hash, of many
+    sorts, of the sets of tokens that it occurs in, so tokens with nearly the same ones often agree in it.
+    """
+    least = support * judged.count()
+    own = F.xxhash64("tokens")
+    marks = [F.min(F.col("own").bitwiseXOR(F.xxhash64(F.lit(i)))) for i in range(BANDS * MARKS)]
+    bands = F.array(*[F.xxhash64(F.lit(i), *marks[i * MARKS : (i + 1) * MARKS]) for i in range(BANDS)])
+    marked = (
+        judged.select(own.alias("own"), F.explode("tokens").alias("token"))
+        .groupBy("token")
+        .agg(F.count("*").alias("n"), bands.alias("bands"))
+        .where(F.col("n") >= least)
+        .select("token", F.explode("bands").alias("band"))
+        .checkpoint()
+    )
+    first = marked.groupBy("band").agg(F.min("token").alias("first"))
+    return marked.join(first, "band").groupBy("token").agg(F.min("first").alias("item"))
+
+
 def mined_rules(judged: DataFrame, support: float = SUPPORT, confidence: float = CONFIDENCE) -> DataFrame:
-    """``rule, tokens, verdict, confidence, support`` from ``tokens, verdict`` of judged urls.
+    """``rule, tokens, n, verdict, confidence, support`` from ``tokens, verdict`` of judged urls.
 
-    A rule is left out if another with fewer of its tokens is as sure of the same verdict.
+    ``tokens`` has ``token, item`` for all tokens of the rule's ``n`` items. A rule is left out
+    if another with fewer of its items is as sure of the same verdict.
     """
-    items = judged.select(F.concat("tokens", F.array("verdict")).alias("items"))
-    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(items)
+    items = token_items(judged, support).checkpoint()
+    sets = (
+        judged.select("tokens")
+        .distinct()
+        .select("tokens", F.explode("tokens").alias("token"))
+        .join(items, "token")
+        .groupBy("tokens")
+        .agg(F.collect_set("item").alias("items"))
+    )
+    baskets = judged.join(sets, "tokens").select(F.concat("items", F.array("verdict")).alias("items"))
+    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(baskets)
     rules = (
         model.associationRules.where(F.col("consequent")[0].isin(ALLOW, BLOCK))
         .select(
-            F.array_sort("antecedent").alias("tokens"),
+            F.array_sort("antecedent").alias("items"),
             F.col("consequent")[0].alias("verdict"),
             "confidence",
             "support",
         )
-        .withColumn("rule", F.array_join("tokens", " "))
+        .withColumn("rule", F.array_join("items", " "))
         .checkpoint()
     )
-    # Compared through the smaller rule's first token, which the larger one must hold.
+    # Compared through the smaller rule's first item, which the larger one must hold.
     smaller = rules.select(
-        F.col("tokens")[0].alias("token"),
-        F.col("tokens").alias("fewer"),
+        F.col("items")[0].alias("item"),
+        F.col("items").alias("fewer"),
         F.col("verdict").alias("same"),
         F.col("confidence").alias("sure"),
     )
     needless = (
-        rules.select("rule", "tokens", "verdict", "confidence", F.explode("tokens").alias("token"))
-        .join(smaller, "token")
-        .where("verdict = same AND sure >= confidence AND size(fewer) < size(tokens)")
-        .where(F.size(F.array_except("fewer", "tokens")) == 0)
+        rules.select("rule", "items", "verdict", "confidence", F.explode("items").alias("item"))
+        .join(smaller, "item")
+        .where("verdict = same AND sure >= confidence AND size(fewer) < size(items)")
+        .where(F.size(F.array_except("fewer", "items")) == 0)
         .select("rule", "verdict")
         .distinct()
     )
-    return rules.join(needless, ["rule", "verdict"], "left_anti")
+    return (
+        rules.join(needless, ["rule", "verdict"], "left_anti")
+        .withColumn("item", F.explode("items"))
+        .join(items, "item")
+        .groupBy("rule", F.size("items").alias("n"), "verdict", "confidence", "support")
+        .agg(F.collect_list(F.struct("token", "item")).alias("tokens"))
+    )
 
 
 def match_rules(tokens: DataFrame, rules: DataFrame) -> DataFrame:
-    """``tokens, mined, verdict``: the surest rule whose tokens are all in a set of tokens.
+    """``tokens, mined, verdict``: the surest rule that has a token of each of its items in a set of tokens.
 
     ``tokens`` has each set once. Of equally sure rules the better supported one counts.
     """
-    size = F.size("tokens").alias("n")
-    index = rules.select(F.explode("tokens").alias("token"), "rule", size, "verdict", "confidence", "support")
+    index = rules.select(F.inline("tokens"), "rule", "n", "verdict", "confidence", "support")
     return (
         tokens.select("tokens", F.explode("tokens").alias("token"))
         .join(index, "token")
         .groupBy("tokens", "rule", "n", "verdict", "confidence", "support")
-        .agg(F.count("*").alias("held"))
+        .agg(F.size(F.collect_set("item")).alias("held"))
         .where("held = n")
         .groupBy("tokens")
         .agg(F.max(F.struct("confidence", "support", "rule", "verdict")).alias("best"))

@@ -7,6 +7,8 @@ import os
 import random
 import time
 import zlib
+from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -318,6 +320,44 @@ def test_urls_follow_the_longest_rule_or_mined_ones(spark):
     assert url_filter.judge_urls(rows.limit(0), rules).count() == 0
 
 
+def plain_rules(judged: list[tuple[list[str], str]], support: float, confidence: float) -> set[tuple]:
+    """All smallest rules, by counting every combination of tokens."""
+    held, agreed = Counter(), Counter()
+    for tokens, verdict in judged:
+        for n in range(1, len(tokens) + 1):
+            for some in combinations(sorted(tokens), n):
+                held[some] += 1
+                agreed[some, verdict] += 1
+    sure = {k: n / held[k[0]] for k, n in agreed.items() if n >= support * len(judged) and n >= confidence * held[k[0]]}
+    needless = {(a, v) for a, v in sure for b, w in sure if v == w and set(b) < set(a) and sure[b, v] >= sure[a, v]}
+    return {(" ".join(some), verdict, round(c, 9)) for (some, verdict), c in sure.items() if (some, verdict) not in needless}
+
+
+def test_mined_rules_equal_counted_ones(spark):
+    draw = random.Random(6)
+    judged = []
+    for _ in range(300):
+        tokens = [t for t in "abcdef" if draw.random() < 0.5] or ["a"]
+        judged.append((tokens, "block" if ("b" in tokens and "c" in tokens) != (draw.random() < 0.1) else "allow"))
+    rows = spark.createDataFrame(judged, "tokens array<string>, verdict string")
+    found = {(r["rule"], r["verdict"], round(r["confidence"], 9)) for r in url_filter.mined_rules(rows, 0.05, 0.8).collect()}
+    assert found == plain_rules(judged, 0.05, 0.8) != set()
+
+
+@pytest.mark.parametrize("missing", [0, 1])
+def test_long_shared_paths_are_mined_as_one_item(spark, missing):
+    """Forty parts that all pages of a site share, or all but one page each."""
+    urls = []
+    for i in range(400):
+        parts = [f"part{chr(97 + k // 10)}{chr(97 + k % 10)}" for k in range(40) if not missing or i != k]
+        urls.append(f"http://site.{'com' if i % 2 else 'org'}/{'good' if i % 2 else 'bad'}/{'/'.join(parts)}")
+    urls += ["http://site.net/partaa/x", "http://site.net/bad", "http://site.net/good/partbb"]
+    rows = spark.createDataFrame([(i, url) for i, url in enumerate(urls)], "page_id long, url string")
+    found = url_filter.judge_urls(rows, {"com/": "allow", "org/": "block"}).select("page.page_id", "mined", "verdict")
+    found = {r[0]: r[1:] for r in found.collect()}
+    assert [found[i] for i in (400, 401, 402)] == [(None, "allow"), ("host:org", "block"), ("host:com", "allow")]
+
+
 def test_fingerprints_follow_edits(odd, empty):
     found = fingerprints.fingerprint_documents(odd).collect()
     rows = sorted(odd.select("doc_id", "text").collect(), key=lambda r: -1 if r[0] is None else r[0], reverse=True)
