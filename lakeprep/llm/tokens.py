@@ -15,7 +15,7 @@ VOCABULARY = "byte_bpe_50k.json"
 #: Ends every document.
 END_ID = 0
 #: Pieces of text that a worker process remembers, about 200 bytes each.
-REMEMBERED = 600_000
+REMEMBERED = 1_000_000
 
 #: Texts encoded together.
 TOGETHER = 200
