@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -34,27 +35,25 @@ def _cents():
 def sales_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Transactions, net amount and distinct customers per currency at every level from day and region to the total.
 
-    Rows are added up per customer first, so the levels multiply customers rather than transactions.
+    Rows are added up per customer first, so the levels read customers rather than transactions. Each level is
+    added up for itself: a task so holds the groups of one level in memory, not those of all.
     """
     each = (
         dated(cleaned_transactions(spark, tables_dir))
         .groupBy(*_GROUPED, "currency", "customer_id")
         .agg(F.count("*").alias("rows"), F.sum(_cents()).alias("amount"))
     )
-    sets = [["currency", *level] for level in LEVELS.values()]
-    keys = [*_GROUPED, "currency"]
-    cube = each.groupingSets(sets, *keys).agg(
-        F.grouping_id(*keys).alias("bits"),
-        F.sum("rows").alias("txn_count"),
-        F.sum("amount").cast("decimal(28,2)").alias("net_amount"),
-        F.count_distinct("customer_id").alias("customers"),
-    )
-    level = F.lit(None)
-    for name, own in LEVELS.items():
-        # A column that a level doesn't group by has its bit set; the first key has the highest bit.
-        bits = sum(1 << (len(keys) - 1 - i) for i, key in enumerate(keys) if key not in ("currency", *own))
-        level = F.when(F.col("bits") == bits, name).otherwise(level)
-    return cube.select(level.alias("level"), *keys, "txn_count", "net_amount", "customers")
+
+    def totals(level: str, own: tuple[str, ...]) -> DataFrame:
+        groups = each.groupBy("currency", *own).agg(
+            F.sum("rows").alias("txn_count"),
+            F.sum("amount").cast("decimal(28,2)").alias("net_amount"),
+            F.count_distinct("customer_id").alias("customers"),
+        )
+        keys = [F.col(c) if c in own else F.lit(None).cast(each.schema[c].dataType).alias(c) for c in _GROUPED]
+        return groups.select(F.lit(level).alias("level"), *keys, "currency", "txn_count", "net_amount", "customers")
+
+    return reduce(DataFrame.union, [totals(*level) for level in LEVELS.items()])
 
 
 def sales_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -147,3 +147,9 @@ def test_published_hours_never_change(spark, tmp_path):
     assert hours.published_hours(spark, target).collect() == first
     found = {r.hour_start and r.hour_start.hour: (r.on_time, r.late, r.late_amount) for r in hours.read_hourly_sales(spark, target).collect()}
     assert found == {10: (2, 1, 7), None: (1, 0, None)}
+
+
+def test_each_level_of_the_cube_is_added_up_for_itself(spark, data_root):
+    cube = sales.sales_cube(spark, f"{data_root}/sf0.001")
+    assert "Expand" not in cube._jdf.queryExecution().optimizedPlan().toString()
+    assert {row["level"] for row in cube.select("level").distinct().collect()} == set(sales.LEVELS)
