@@ -11,8 +11,9 @@ import datetime as _dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lakeprep.operators.clean import RAW_ID, latest_raw_version
+from lakeprep.operators.clean import RAW_ID, RAW_TIMESTAMP, latest_raw_version
 from lakeprep.session import scratch_folder
 from lakeprep.sinks.lake import day_number, replace_days
 
@@ -28,14 +29,22 @@ def upsert_latest(
 
     Rewrites the partitions the batch's winners land in and those that held a
     replaced version, so an id that moves to another day leaves no stale row.
-    Replaying a batch gives the same table. Returns the partitions rewritten.
+    Batch rows in a version that is all the table holds of their id change nothing,
+    so replaying a batch rewrites no partition. Returns the partitions rewritten.
     """
     existing = spark.read.parquet(table_path)
     cols = existing.columns
+    version = [RAW_TIMESTAMP, *[c for c in tiebreak if c in cols]]
+    held = existing.groupBy(F.col(RAW_ID).alias("_held")).agg(
+        F.count("*").alias("_rows"), *[F.max(c).alias(f"_held_{c}") for c in version]
+    ).where("_rows = 1")
     with scratch_folder(spark, "upsert_batch") as saved:
-        batch = batch.select(*cols)
+        same = [batch[RAW_ID] == held["_held"], *[batch[c].eqNullSafe(held[f"_held_{c}"]) for c in version]]
+        batch = batch.join(held, same, "left_anti").select(*cols)
         batch.write.parquet(saved)
         batch = spark.read.schema(batch.schema).parquet(saved)
+        if batch.isEmpty():
+            return 0
         touched = batch.select(RAW_ID).distinct()
         old_versions = existing.join(touched, RAW_ID, "left_semi").select(*cols)
         winners = latest_raw_version(old_versions.unionByName(batch), tiebreak).select(*cols)

@@ -80,7 +80,7 @@ def replace_days(rows: DataFrame, path: str, in_scope: Column | None = None, rea
     before = _files_by_day(spark, schema, path, in_scope)
     if reads_table:
         with scratch_folder(spark, "replaced_days") as saved:
-            write_partitioned(rows, saved)
+            rows.write.parquet(saved)
             write_partitioned(spark.read.schema(schema).parquet(saved), path, mode="overwrite", dynamic=True)
     else:
         write_partitioned(rows, path, mode="overwrite", dynamic=True)

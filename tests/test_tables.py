@@ -152,3 +152,19 @@ def test_repeated_keys_and_large_amounts(spark):
     assert str(amounts.select(total_cents("amount")).first()[0]) == "0.13"
     with pytest.raises(Exception, match="NUMERIC_VALUE_OUT_OF_RANGE"):
         amounts.where("amount > 1").select(total_cents("amount")).collect()
+
+
+def test_an_upsert_that_comes_twice_rewrites_no_file(spark, tmp_path):
+    rows = tables.cleaned_dated(_rows(spark, ("A", "2024-01-01T10:00:00Z", 1), ("B", "2024-01-02T10:00:00Z", 2)), keep_raw_keys=True)
+    upserted = str(tmp_path / "upserted")
+    rows.write.partitionBy("year", "month", "day").parquet(upserted)
+    batch = _rows(spark, ("A", "2024-01-03T10:00:00Z", 3), ("C", "2024-01-02T11:00:00Z", 4))
+
+    def files() -> set[str]:
+        return {name for _, _, names in os.walk(upserted) for name in names if name.endswith(".parquet")}
+
+    once = {tuple(row) for row in tables.processed_upsert(spark, upserted, batch).collect()}
+    before = files()
+    assert {tuple(row) for row in tables.processed_upsert(spark, upserted, batch).collect()} == once
+    assert {row[0] for row in once} == {"A", "B", "C"} and len(once) == 3
+    assert files() == before
