@@ -20,3 +20,16 @@ def test_a_batch_of_files_is_listed_without_a_job(spark, tmp_path):
     rows = spark.read.schema("n long").json(paths)
     assert not spark.sparkContext.statusTracker().getJobIdsForGroup(str(tmp_path))
     assert rows.agg(F.sum("n")).first()[0] == sum(range(60))
+
+
+def test_one_query_wraps_and_lists_landed_files(spark, tmp_path):
+    # Both files are made up for the test; the second is cut short on purpose.
+    (tmp_path / "in" / "feed").mkdir(parents=True)
+    (tmp_path / "in" / "feed" / "good.json").write_text("[1, 2]")
+    (tmp_path / "in" / "feed" / "bad.json").write_text("[1, ")
+    raw, bad = str(tmp_path / "raw"), str(tmp_path / "bad")
+    for _ in range(2):
+        (query,) = arrivals.start_file_arrivals(spark, str(tmp_path / "in"), raw, bad, str(tmp_path / "cp"))
+        query.awaitTermination()
+    assert [r["file_path"] for r in arrivals.read_arrivals(spark, raw).collect()] == ["feed/good.json"]
+    assert [r["file_path"] for r in spark.read.parquet(bad).collect()] == ["feed/bad.json"]
