@@ -7,6 +7,7 @@ import json
 from pyspark.sql import functions as F
 
 from lakeprep.session import ensure_settings
+from lakeprep.sinks.lake import raw_zone_write
 from lakeprep.streaming import arrivals
 
 
@@ -22,6 +23,20 @@ def test_a_batch_of_files_is_listed_without_a_job(spark, tmp_path):
     assert rows.agg(F.sum("n")).first()[0] == sum(range(60))
 
 
+def test_several_tasks_make_the_folders_of_a_small_raw_zone(spark, tmp_path):
+    text = F.concat(*[F.sha2(F.concat_ws("-", "id", F.lit(i)), 512) for i in range(20)])
+    envelopes = spark.range(400).select(
+        F.to_json(F.struct(text.alias("text"))).alias("data"),
+        F.struct(F.lit("a").alias("source"), F.lit("t").alias("ingestion_time"), F.lit(1).alias("record_count")).alias("metadata"),
+        F.concat(F.lit("s"), F.col("id") % 40).alias("source"),
+        *[F.lit("01").alias(part) for part in ("year", "month", "day", "hour")],
+    )
+    raw_zone_write(envelopes, str(tmp_path))
+    files = [path.name for path in tmp_path.glob("source=*/**/*.json")]
+    assert len(files) == 40
+    assert len({name.split("-")[1] for name in files}) > 1
+
+
 def test_one_query_wraps_and_lists_landed_files(spark, tmp_path):
     # Both files are made up for the test; the second is cut short on purpose.
     (tmp_path / "in" / "feed").mkdir(parents=True)
