@@ -7,7 +7,7 @@ import json
 from pyspark.sql import functions as F
 
 from lakeprep.session import ensure_settings
-from lakeprep.sinks.lake import raw_zone_write
+from lakeprep.sinks.lake import append_rows, raw_zone_write
 from lakeprep.streaming import arrivals
 
 
@@ -23,6 +23,14 @@ def test_a_batch_of_files_is_listed_without_a_job(spark, tmp_path):
     assert rows.agg(F.sum("n")).first()[0] == sum(range(60))
 
 
+def test_gathered_rows_leave_one_file_a_day(spark, tmp_path):
+    rows = spark.range(0, 400, numPartitions=4).selectExpr("id", "2024 year", "1 month", "cast(id % 5 as int) day")
+    parts = ("year", "month", "day")
+    assert append_rows(rows, str(tmp_path / "t"), ["id"], parts, gather=True) == 400
+    assert len(list((tmp_path / "t").glob("year=*/month=*/day=*/*.parquet"))) == 5
+    assert append_rows(rows, str(tmp_path / "t"), ["id"], parts, gather=True) == 0
+
+
 def test_several_tasks_make_the_folders_of_a_small_raw_zone(spark, tmp_path):
     text = F.concat(*[F.sha2(F.concat_ws("-", "id", F.lit(i)), 512) for i in range(20)])
     envelopes = spark.range(400).select(
