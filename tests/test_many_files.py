@@ -7,7 +7,7 @@ import json
 from pyspark.sql import functions as F
 
 from lakeprep.session import ensure_settings
-from lakeprep.sinks.lake import append_rows, raw_zone_write
+from lakeprep.sinks.lake import append_rows, compact, raw_zone_write, write_partitioned
 from lakeprep.streaming import arrivals
 
 
@@ -56,3 +56,15 @@ def test_one_query_wraps_and_lists_landed_files(spark, tmp_path):
         query.awaitTermination()
     assert [r["file_path"] for r in arrivals.read_arrivals(spark, raw).collect()] == ["feed/good.json"]
     assert [r["file_path"] for r in spark.read.parquet(bad).collect()] == ["feed/bad.json"]
+
+
+def test_small_files_are_written_alone_and_compacted_whole(spark, tmp_path):
+    days = spark.range(0, 300, numPartitions=3).selectExpr("id seq", "2024 year", "1 month", "int(id % 3) day")
+    rows = days.selectExpr("seq", "year", "month", "nullif(day, 0) day")
+    small, merged = str(tmp_path / "small"), str(tmp_path / "merged")
+    write_partitioned(rows, small, max_records_per_file=5)
+    assert len(list((tmp_path / "small").glob("year=*/**/*.parquet"))) >= 60
+    assert not list((tmp_path / "small").glob("year=*/**/.*.crc"))
+    got = compact(spark, small, merged, rows_per_file=40)
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, rows.collect()), key=str)
+    assert len(list((tmp_path / "merged").glob("year=*/**/*.parquet"))) == 9
