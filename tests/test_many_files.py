@@ -43,6 +43,7 @@ def test_several_tasks_make_the_folders_of_a_small_raw_zone(spark, tmp_path):
     files = [path.name for path in tmp_path.glob("source=*/**/*.json")]
     assert len(files) == 40
     assert len({name.split("-")[1] for name in files}) > 1
+    assert not list(tmp_path.glob("source=*/**/.*.crc"))
 
 
 def test_one_query_wraps_and_lists_landed_files(spark, tmp_path):
