@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lakeprep.session import ensure_settings
 from lakeprep.sinks.lake import append_rows, compact, raw_zone_write, write_partitioned
-from lakeprep.streaming import arrivals
+from lakeprep.streaming import arrivals, raw_zone
 
 
 def test_a_batch_of_files_is_listed_without_a_job(spark, tmp_path):
@@ -69,3 +69,15 @@ def test_small_files_are_written_alone_and_compacted_whole(spark, tmp_path):
     got = compact(spark, small, merged, rows_per_file=40)
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, rows.collect()), key=str)
     assert len(list((tmp_path / "merged").glob("year=*/**/*.parquet"))) == 9
+
+
+def test_records_of_many_raw_files_leave_one_file_a_day(spark, tmp_path):
+    (tmp_path / "raw").mkdir()
+    for n in range(16):
+        # Made-up transactions of two days in every file.
+        data = [{"id": f"{n}-{day}", "timestamp": f"2024-01-0{day}T00:00:00Z"} for day in (1, 2)]
+        line = {"data": data, "metadata": {"source": "api", "ingestion_time": "2024-01-03T00:00:00", "record_count": 2}}
+        (tmp_path / "raw" / f"{n}.json").write_text(json.dumps(line))
+    counts = raw_zone.load_raw_zone(spark, str(tmp_path / "raw"), str(tmp_path / "t"), str(tmp_path / "cp"))
+    assert (counts.envelopes_read, counts.rows_written) == (16, 32)
+    assert len(list((tmp_path / "t").glob("year=*/month=*/day=*/*.parquet"))) == 2
