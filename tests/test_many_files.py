@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lakeprep.session import ensure_settings
 from lakeprep.sinks.lake import append_rows, compact, raw_zone_write, write_partitioned
-from lakeprep.streaming import arrivals, raw_zone
+from lakeprep.streaming import arrivals, merging, raw_zone
 
 
 def test_a_batch_of_files_is_listed_without_a_job(spark, tmp_path):
@@ -81,3 +81,11 @@ def test_records_of_many_raw_files_leave_one_file_a_day(spark, tmp_path):
     counts = raw_zone.load_raw_zone(spark, str(tmp_path / "raw"), str(tmp_path / "t"), str(tmp_path / "cp"))
     assert (counts.envelopes_read, counts.rows_written) == (16, 32)
     assert len(list((tmp_path / "t").glob("year=*/month=*/day=*/*.parquet"))) == 2
+
+
+def test_merges_get_rarer_and_few_batches_wait():
+    merged = [n for n in range(2000) if merging.merges(n)]
+    assert merged[:3] == [15, 31, 47] and len(merged) < 40
+    for n in range(2000):
+        assert merging.last_merge(n) == max([m for m in merged if m < n], default=-1)
+        assert n - merging.last_merge(n) <= max(16, n // 8)
