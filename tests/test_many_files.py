@@ -6,9 +6,12 @@ import json
 
 from pyspark.sql import functions as F
 
+from lakeprep.operators import clean, curate
+from lakeprep.operators.columns import event_date_partitions
+from lakeprep.plans.tables import RAW_RECORD_SCHEMA
 from lakeprep.session import ensure_settings
 from lakeprep.sinks.lake import append_rows, compact, raw_zone_write, write_partitioned
-from lakeprep.streaming import arrivals, merging, raw_zone
+from lakeprep.streaming import arrivals, merging, raw_zone, refunds, sales
 
 
 def test_a_batch_of_files_is_listed_without_a_job(spark, tmp_path):
@@ -89,3 +92,37 @@ def test_merges_get_rarer_and_few_batches_wait():
     for n in range(2000):
         assert merging.last_merge(n) == max([m for m in merged if m < n], default=-1)
         assert n - merging.last_merge(n) <= max(16, n // 8)
+
+
+def _made_up_sales(spark, n):
+    """Batch ``n`` of made-up transactions: new versions of old ids, refunds and late days."""
+    made = [
+        (
+            f"T{(n * 7 + i) % 30}", f"2024-01-{(n * 5 + i) % 28 + 1:02d}T00:00:00Z", "refund" if i == 2 else "sale", float(n + i),
+            "USD", f"C{i % 2}", "P", "US", "", n * 4 + i, "s", "2024-02-01T00:00:00", "f",
+        )
+        for i in range(4)
+    ]
+    return spark.createDataFrame(made, RAW_RECORD_SCHEMA)
+
+
+def test_history_is_read_by_few_of_many_batches(spark, tmp_path):
+    ensure_settings(spark)
+    daily, pairs = str(tmp_path / "daily"), str(tmp_path / "pairs")
+    sales.make_folders(spark, daily)
+    everything = _made_up_sales(spark, 0)
+    for n in range(18):
+        batch = _made_up_sales(spark, n)
+        everything = everything.union(batch) if n else everything
+        # The batch that merges runs again, as after a crash.
+        for _ in range(2 if n == 15 else 1):
+            sales.apply_batch(batch, daily, n)
+            refunds.apply_batch(batch, pairs, n)
+    assert [f.name for f in (tmp_path / "pairs" / "pairs").glob("batch=*")] == ["batch=15"]
+    assert len(list((tmp_path / "daily" / "changes").glob("batch=*"))) == 1
+    want = curate.daily_aggregate(event_date_partitions(clean.clean_records(everything)))
+    got = sales.read_daily_net_sales(spark, daily).select(want.columns)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    once = refunds.sales_and_refunds(everything)
+    want = refunds.candidate_pairs(once.where("NOT refund"), once.where("refund"))
+    assert sorted(map(tuple, refunds.read_refund_candidates(spark, pairs).collect())) == sorted(map(tuple, want.collect()))
