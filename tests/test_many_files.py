@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lakeprep.operators import clean, curate
 from lakeprep.operators.columns import event_date_partitions
-from lakeprep.plans.tables import RAW_RECORD_SCHEMA
+from lakeprep.plans.tables import RAW_RECORD_SCHEMA, read_raw_files, source_file_lineage
 from lakeprep.session import ensure_settings
 from lakeprep.sinks.lake import append_rows, compact, raw_zone_write, write_partitioned
 from lakeprep.streaming import arrivals, merging, raw_zone, refunds, sales
@@ -26,6 +26,17 @@ def test_a_batch_of_files_is_listed_without_a_job(spark, tmp_path):
     assert rows.agg(F.sum("n")).first()[0] == sum(range(60))
 
 
+def test_few_tasks_read_many_raw_files(spark, tmp_path):
+    (tmp_path / "api").mkdir()
+    for n in range(1000):
+        # Made-up transactions, one in each file.
+        (tmp_path / "api" / f"{n}.json").write_text(json.dumps({"id": f"T{n}", "timestamp": "2024-01-01", "seq": n}))
+    tasks = read_raw_files(spark, str(tmp_path)).rdd.getNumPartitions()
+    assert tasks <= spark.sparkContext.defaultParallelism + 1
+    found = {r.seq: r._source_file.rsplit("/", 1)[-1] for r in source_file_lineage(spark, str(tmp_path)).collect()}
+    assert found == {n: f"{n}.json" for n in range(1000)}
+
+
 def test_gathered_rows_leave_one_file_a_day(spark, tmp_path):
     rows = spark.range(0, 400, numPartitions=4).selectExpr("id", "2024 year", "1 month", "cast(id % 5 as int) day")
     parts = ("year", "month", "day")
