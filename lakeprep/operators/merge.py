processed_upsert: find what a batch changes before rewriting days

Symptom: An upsert read the table up to seven times and shuffled its rows three times. A single late, older version in a batch made every replay go through all of it again.
Evidence: For 1.6 million raw rows in 0.05 GB, building a table and merging a batch twice read 19.8 million rows and shuffled 894 MB. The old versions were joined and ranked once to list their days and again to write them, and the rewritten days were first saved in a scratch copy.
Fix: One join with the latest version and day of each stored id keeps only batch rows that are newer. These replace the old rows directly, and stored versions are ranked only for ids that the table holds more than once. Days are overwritten straight from the table, as a dynamic overwrite stages its files; backfills gain from this too.
Effect: at 1 GB of input CPU 1436 -> 1361 s, shuffle 10.00 -> 5.50 GB, spill 0.00 -> 0.00 GB, read 5.17 -> 3.53 GB, longest task 14 -> 26 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 6883 -> 5205 s, shuffle 62.58 -> 34.48 GB, spill 3.02 -> 3.02 GB, read 45.49 -> 23.48 GB, longest task 44 -> 50 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1406 -> 1242 s, shuffle 9.94 -> 5.46 GB, spill 0.00 -> 0.00 GB, read 5.14 -> 3.51 GB, longest task 16 -> 22 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -29,31 +29,36 @@ def upsert_latest(
 
     Rewrites the partitions the batch's winners land in and those that held a
     replaced version, so an id that moves to another day leaves no stale row.
-    Batch rows in a version that is all the table holds of their id change nothing,
-    so replaying a batch rewrites no partition. Returns the partitions rewritten.
+    Batch rows no later than the only row that the table holds of their id change
+    nothing, so replaying a batch rewrites no partition. Returns the partitions rewritten.
     """
     existing = spark.read.parquet(table_path)
     cols = existing.columns
-    version = [RAW_TIMESTAMP, *[c for c in tiebreak if c in cols]]
+    # Structs compare field by field with null as the least value, as the latest-version rule does.
+    version = F.struct(RAW_TIMESTAMP, *[c for c in tiebreak if c in cols])
     held = existing.groupBy(F.col(RAW_ID).alias("_held")).agg(
-        F.count("*").alias("_rows"), *[F.max(c).alias(f"_held_{c}") for c in version]
-    ).where("_rows = 1")
+        F.count("*").alias("_rows"), F.max(version).alias("_latest"), F.max(day_number()).alias("_day")
+    )
+    batch = latest_raw_version(batch.select(*cols), tiebreak)
+    changes = batch.join(held, batch[RAW_ID] == held["_held"], "left").where(
+        F.col("_rows").isNull() | (F.col("_rows") > 1) | (version > F.col("_latest"))
+    ).select(*cols, "_rows", "_day")
     with scratch_folder(spark, "upsert_batch") as saved:
-        same = [batch[RAW_ID] == held["_held"], *[batch[c].eqNullSafe(held[f"_held_{c}"]) for c in version]]
-        batch = batch.join(held, same, "left_anti").select(*cols)
-        batch.write.parquet(saved)
-        batch = spark.read.schema(batch.schema).parquet(saved)
-        if batch.isEmpty():
-            return 0
-        touched = batch.select(RAW_ID).distinct()
-        old_versions = existing.join(touched, RAW_ID, "left_semi").select(*cols)
-        winners = latest_raw_version(old_versions.unionByName(batch), tiebreak).select(*cols)
+        changes.write.parquet(saved)
+        changes = spark.read.schema(changes.schema).parquet(saved)
+        winners = changes.select(*cols)
         # Dates are few (one per calendar day), so the list fits on the driver.
-        day = day_number().alias("day")
-        days = [row["day"] for row in old_versions.select(day).union(winners.select(day)).distinct().collect()]
+        old_and_new = F.explode(F.array_compact(F.array("_day", day_number())))
+        days = {row[0] for row in changes.select(old_and_new).distinct().collect()}
+        repeated = changes.where("_rows > 1").select(RAW_ID)
+        if days and not repeated.isEmpty():
+            # Runs that only append leave several versions of an id, one of which may be the latest.
+            old_versions = existing.join(repeated, RAW_ID, "left_semi").select(*cols)
+            days |= {row[0] for row in old_versions.select(day_number()).distinct().collect()}
+            winners = latest_raw_version(old_versions.unionByName(winners), tiebreak).select(*cols)
         if days:
-            in_scope = day_number().isin(days)
-            kept = existing.where(in_scope).join(touched, RAW_ID, "left_anti").select(*cols)
+            in_scope = day_number().isin(list(days))
+            kept = existing.where(in_scope).join(changes.select(RAW_ID), RAW_ID, "left_anti").select(*cols)
             replace_days(kept.unionByName(winners), table_path, in_scope)
     return len(days)
 

@@ -72,13 +72,12 @@ def _files_by_day(spark: SparkSession, schema: T.StructType, path: str, in_scope
     return {tuple(row[p] for p in DATE_PARTS): row["file"] for row in files.collect()}
 
 
-def replace_days(rows: DataFrame, path: str, in_scope: Column | None = None, reads_table: bool = True) -> None:
+def replace_days(rows: DataFrame, path: str, in_scope: Column | None = None) -> None:
     """Make ``rows`` all that the table at ``path`` holds of the days in scope (by default, of all days).
 
     ``in_scope`` is a predicate on the partition columns that holds for every day
-    of ``rows``. If these may be read from the table itself (``reads_table``), they are
-    saved in the work folder first, because Spark cannot overwrite a folder it is
-    reading. A dynamic partition overwrite then swaps them in. It leaves days without
+    of ``rows``. These may be read from the table itself: a dynamic partition overwrite
+    writes all new files to a staging folder before it swaps them in. It leaves days without
     new rows alone, so those in scope, which still have their old files, are
     overwritten with a file that has no rows. All other partitions keep their files.
     """
@@ -86,12 +85,7 @@ def replace_days(rows: DataFrame, path: str, in_scope: Column | None = None, rea
     # Makes the folder if it is new.
     spark.createDataFrame([], schema).write.mode("append").partitionBy(*DATE_PARTS).parquet(path)
     before = _files_by_day(spark, schema, path, in_scope)
-    if reads_table:
-        with scratch_folder(spark, "replaced_days") as saved:
-            rows.write.parquet(saved)
-            write_partitioned(spark.read.schema(schema).parquet(saved), path, mode="overwrite", dynamic=True)
-    else:
-        write_partitioned(rows, path, mode="overwrite", dynamic=True)
+    write_partitioned(rows, path, mode="overwrite", dynamic=True)
     after = _files_by_day(spark, schema, path, in_scope) if before else {}
     nothing = spark.createDataFrame([], T.StructType([f for f in schema if f.name not in DATE_PARTS]))
     for day in [day for day, file in after.items() if before.get(day) == file]:

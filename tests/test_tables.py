@@ -168,3 +168,26 @@ def test_an_upsert_that_comes_twice_rewrites_no_file(spark, tmp_path):
     assert {tuple(row) for row in tables.processed_upsert(spark, upserted, batch).collect()} == once
     assert {row[0] for row in once} == {"A", "B", "C"} and len(once) == 3
     assert files() == before
+
+
+def test_an_upsert_of_older_versions_rewrites_no_file(spark, tmp_path):
+    held = _rows(spark, ("A", "2024-01-03T10:00:00Z", 3), ("B", "2024-01-02T10:00:00Z", 2), ("C", None, 4))
+    path = str(tmp_path / "upserted")
+    tables.cleaned_dated(held, keep_raw_keys=True).write.partitionBy("year", "month", "day").parquet(path)
+    before = sorted(spark.read.parquet(path).inputFiles())
+    late = _rows(spark, ("A", "2024-01-01T10:00:00Z", 9), ("B", None, 9), ("C", None, 1), (None, "2024-01-05", 8))
+    assert tables.processed_upsert(spark, path, late).count() == 3
+    assert sorted(spark.read.parquet(path).inputFiles()) == before
+    # A later seq decides between two versions without a time.
+    tables.processed_upsert(spark, path, _rows(spark, ("C", None, 5)))
+    assert _held(spark, path) == [("A", 3, 3), ("B", 2, 2), ("C", None, 5)]
+
+
+def test_an_upsert_leaves_one_version_of_ids_that_appended_runs_repeat(spark, tmp_path):
+    path = str(tmp_path / "appended")
+    for n, day in enumerate(("2024-01-01", "2024-01-02")):
+        run = _rows(spark, ("A", day, n), ("B", day, n + 2))
+        tables.cleaned_dated(run, keep_raw_keys=True).write.mode("append").partitionBy("year", "month", "day").parquet(path)
+    # The table holds a later version of A; ids that the batch does not name stay as they are.
+    tables.processed_upsert(spark, path, _rows(spark, ("A", "2023-12-31", 9), ("C", "2024-01-01", 8)))
+    assert _held(spark, path) == [("A", 2, 1), ("B", 1, 2), ("B", 2, 3), ("C", 1, 8)]
