@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeprep.operators.clean import clean_records
-from lakeprep.session import ensure_settings, work_path
+from lakeprep.session import ensure_settings, scratch_folder, work_path
 from lakeprep.sources.tables import read_table
 
 FOUND = (
@@ -57,20 +57,48 @@ def _position(rows: DataFrame, name: str, order: Sequence[str]) -> DataFrame:
     )
 
 
+def _firsts(placed: DataFrame, parts: int, n: int) -> DataFrame:
+    """The first row of each of ``parts`` equal parts of the ``n`` rows, with the ``_part`` that it starts."""
+    place = F.col("_place") * parts
+    return placed.where(place % max(n, 1) < parts).withColumn("_part", F.floor(place / max(n, 1)).cast("int"))
+
+
 def write_clustered(rows: DataFrame, path: str, columns: tuple[str, str], rows_per_file: int = ROWS_PER_FILE) -> None:
     """Write files of equal size, each with a narrow range of both ``columns``.
 
     The rows are cut into slabs by the first column and each slab into files by the second, so a value of
-    either column lies in about one of ``side`` files, where ``side`` squared is their number.
+    either column lies in about one of ``side`` files, where ``side`` squared is their number. Only the two
+    columns are sorted to find where slabs and files start; whole rows move once, to their file.
     """
     first, second = columns
-    placed = _position(rows, "_place", [first, second])
-    n = placed.count()
-    side = max(SIDE, ceil(sqrt(n / rows_per_file)))
-    slabs = placed.withColumn("_slab", F.floor(F.col("_place") * side / max(n, 1))).drop("_place")
-    files = _position(slabs, "_place", ["_slab", second, first])
-    number = F.floor(F.col("_place") * side * side / max(n, 1)).cast("int")
-    files.withColumn("_file", number).repartitionById(side * side, F.col("_file")).select(*rows.columns).write.parquet(path)
+    spark = rows.sparkSession
+    with scratch_folder(spark, "unclustered") as saved:
+        # Numbered rows can be told apart, so that many rows with the same values still fill files evenly.
+        numbered = rows.withColumn("_row", F.monotonically_increasing_id())
+        numbered.write.parquet(saved)
+        stored = spark.read.schema(numbered.schema).parquet(saved)
+        n = stored.count()
+        side = max(SIDE, ceil(sqrt(n / rows_per_file)))
+        by_first, by_second = [first, second, "_row"], [second, first, "_row"]
+
+        placed = _position(stored.select(*by_first), "_place", by_first)
+        # One row for each slab.
+        slabs = _firsts(placed, side, n).select(F.col("_part").alias("_slab"), F.struct(*by_first).alias("_slab_from"))
+        slabs = slabs.withColumn("_slab_to", F.lead("_slab_from").over(Window.orderBy("_slab")))
+
+        slab = F.floor(F.col("_place") * side / max(n, 1)).cast("int")
+        placed = _position(placed.withColumn("_slab", slab).drop("_place"), "_place", ["_slab", *by_second])
+        # One row for each file.
+        files = _firsts(placed, side * side, n).select(
+            F.col("_part").alias("_file"), F.col("_slab").alias("_of_slab"), F.struct(*by_second).alias("_file_from")
+        )
+        files = files.withColumn("_file_to", F.lead("_file_from").over(Window.partitionBy("_of_slab").orderBy("_file")))
+
+        keyed = stored.withColumns({"_by_first": F.struct(*by_first), "_by_second": F.struct(*by_second)})
+        in_slab = F.expr("_by_first >= _slab_from AND (_slab_to IS NULL OR _by_first < _slab_to)")
+        in_file = F.expr("_slab = _of_slab AND _by_second >= _file_from AND (_file_to IS NULL OR _by_second < _file_to)")
+        found = keyed.join(F.broadcast(slabs), in_slab).join(F.broadcast(files), in_file)
+        found.repartitionById(side * side, F.col("_file")).select(*rows.columns).write.parquet(path)
 
 
 def processed_cluster(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:

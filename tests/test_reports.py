@@ -98,6 +98,28 @@ def test_clustered_files_are_narrow_in_both_columns(spark, sf01):
     assert len(sizes) == 16 and max(sizes) - min(sizes) <= 1
 
 
+def test_clustering_sorts_only_the_searched_columns(spark, tmp_path, monkeypatch):
+    ordered, position = [], lookup._position
+
+    def seen(rows, name, order):
+        ordered.append(set(rows.columns) - {"_row", "_slab"})
+        return position(rows, name, order)
+
+    monkeypatch.setattr(lookup, "_position", seen)
+    # Made-up rows: a fifth have the same values, others have nulls, and all come twice.
+    n = F.col("id") % 400
+    customer = F.when(n < 80, "C1").when(n % 7 > 0, F.concat(F.lit("C"), n % 50))
+    product = F.when(n < 80, "P1").when(n % 5 > 0, F.concat(F.lit("P"), n % 30))
+    rows = spark.range(800).select(n.alias("n"), customer.alias("customer"), product.alias("product"))
+    for name, some in (("all", rows), ("few", rows.where("n < 3")), ("none", rows.limit(0))):
+        lookup.write_clustered(some, str(tmp_path / name), ("customer", "product"))
+        stored = spark.read.schema(rows.schema).parquet(str(tmp_path / name))
+        assert stored.exceptAll(some).isEmpty() and some.exceptAll(stored).isEmpty()
+    sizes = spark.read.parquet(str(tmp_path / "all")).groupBy("_metadata.file_name").count().collect()
+    assert [r["count"] for r in sizes] == [50] * 16
+    assert all(columns == {"customer", "product"} for columns in ordered)
+
+
 def test_late_events_join_sessions(spark, tmp_path):
     schema = "event_id long, ts timestamp, user_id long, event_type string"
 
