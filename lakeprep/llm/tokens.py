@@ -23,6 +23,10 @@ TOGETHER = 200
 _MARK = "<|endoftext|>"
 #: End of the Latin, Greek and Cyrillic letters, on which all versions of Unicode agree.
 _LAST_LETTER = "\u052f"
+#: A byte-level vocabulary writes each byte as a letter: those that don't print, in turn, as letters from U+0100 on.
+_PRINTED = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+_BYTE_LETTERS = {byte: 0x100 + i for i, byte in enumerate(x for x in range(0x100) if x not in _PRINTED)}
+_BLANK = chr(_BYTE_LETTERS[0x20])
 
 
 def default_tokenizer() -> str:
@@ -42,7 +46,7 @@ class Encoder:
     """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer, pre_tokenizers
+        from tokenizers import Tokenizer
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.parted = Tokenizer.from_file(path)
@@ -51,17 +55,6 @@ class Encoder:
         self.mark = self.parted.token_to_id(_MARK)
         small = self.plain.get_vocab_size(with_added_tokens=True) <= 1 << 16
         self.dtype = np.dtype("<u2" if small else "<u4")
-        self.lettered = Tokenizer(self.plain.model)
-        self.lettered.pre_tokenizer = pre_tokenizers.Sequence(
-            [
-                pre_tokenizers.Split(" ", "merged_with_next"),
-                pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False),
-            ]
-        )
-        vocabulary = self.plain.get_vocab(with_added_tokens=True)
-        self.after_blank = np.zeros(max(vocabulary.values()) + 1, bool)
-        # A blank is written as this letter in a byte-level vocabulary.
-        self.after_blank[[i for token, i in vocabulary.items() if token[0] == "\u0120"]] = True
         self.known: dict[str, bytes] = {}
         self.tails: dict[str, bytes] = {}
 
@@ -90,11 +83,14 @@ class Encoder:
         self._learn_others(others)
 
     def _learn_lettered(self, words: list[str]) -> None:
+        """Encode words that are one piece each. The vocabulary's model takes them without a search for pieces."""
+        tokenize, ids, ends = self.plain.model.tokenize, [], []
+        for word in words:
+            letters = word if word.isascii() else word.encode().decode("latin-1").translate(_BYTE_LETTERS)
+            ids += [token.id for token in tokenize(_BLANK + letters)]
+            ends.append(len(ids))
         if words:
-            found = self.lettered.encode_batch_fast([f" {' '.join(words)}"], add_special_tokens=False)[0].ids
-            ids = np.array(found, self.dtype)
-            starts = np.flatnonzero(self.after_blank[ids])
-            self._remember(words, ids, starts, np.append(starts[1:], len(ids)))
+            self._remember(words, np.array(ids, self.dtype), np.array([0, *ends[:-1]]), np.array(ends))
 
     def _learn_others(self, words: list[str]) -> None:
         if not words:

@@ -122,6 +122,14 @@ def test_encoder_equals_the_library():
         assert ids.tolist() == encoder.plain.encode(text or "", add_special_tokens=False).ids
 
 
+def test_words_of_letters_need_no_search_for_pieces(monkeypatch):
+    encoder = Encoder(default_tokenizer())
+    letters = [c for c in map(chr, range(0x530)) if c.isalpha()]
+    text = " ".join(["a", *letters, *(f"{a}{b}x" for a, b in zip(letters, letters[1:])), "a"])
+    monkeypatch.setattr(encoder, "_learn_others", lambda words: None if not words else pytest.fail(f"searched: {words[:5]}"))
+    assert next(encoder.encode([text])).tolist() == encoder.plain.encode(text, add_special_tokens=False).ids
+
+
 def test_token_files_round_trip(spark, odd, empty):
     encoder, start = Encoder(default_tokenizer()), 0
     path = work_path(spark, "test-tokens")
